@@ -66,14 +66,17 @@ def _rank_by_range(df: DataFrame, groups: list[str], order: Sequence[Column], na
     )
     earlier = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
-        "_chunk", *groups, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+        F.col("_chunk").alias("_c_chunk"),
+        *(F.col(g).alias(f"_c_{g}") for g in groups),
+        "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
-    cond = staged["_chunk"] == chunks["_chunk"]
+    cond = F.col("_chunk") == F.col("_c_chunk")
     for g in groups:
-        cond = cond & staged[g].eqNullSafe(chunks[g])
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
     joined = staged.join(F.broadcast(chunks), cond, "inner")
-    position = (staged["_seq"] - chunks["_first"] + 1 + chunks["_before"]).cast("long")
-    return joined.select(*(staged[c] for c in df.columns), position.alias(name))
+    position = (F.col("_seq") - F.col("_first") + 1 + F.col("_before")).cast("long")
+    return joined.select(*df.columns, position.alias(name))
 
 
 def top_k_within(
