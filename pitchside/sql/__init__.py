@@ -1,0 +1 @@
+"""Reference SQL (DuckDB) stating what the standings queries return."""
