@@ -24,10 +24,22 @@ from pitchside.rules import COMPETITION
 
 TEAM = [*COMPETITION, "team"]
 
-_HOME = F.col("venue") == "H"
-_AWAY = F.col("venue") == "A"
-_ALL = F.lit(True)
-_SCOPES = (("home_", _HOME), ("away_", _AWAY), ("", _ALL))
+
+
+def _home() -> Column:
+    return F.col("venue") == "H"
+
+
+def _away() -> Column:
+    return F.col("venue") == "A"
+
+
+def _all() -> Column:
+    return F.lit(True)
+
+
+def _scopes() -> tuple[tuple[str, Column], ...]:
+    return (("home_", _home()), ("away_", _away()), ("", _all()))
 
 
 def _null_guarded_sum(scope: Column, value: str) -> Column:
@@ -47,11 +59,11 @@ def _guarded_count(scope: Column, outcome: str) -> Column:
 def total_columns() -> list[Column]:
     """Aggregate expressions of every per-team total, by venue and overall."""
     aggs = [
-        F.count_if(_HOME).alias("home_played"),
-        F.count_if(_AWAY).alias("away_played"),
+        F.count_if(_home()).alias("home_played"),
+        F.count_if(_away()).alias("away_played"),
         F.count(F.lit(1)).alias("played"),
     ]
-    for prefix, scope in _SCOPES:
+    for prefix, scope in _scopes():
         aggs += [
             _guarded_count(scope, codes.WIN).alias(f"{prefix}wins"),
             _guarded_count(scope, codes.LOSS).alias(f"{prefix}losses"),
@@ -160,7 +172,7 @@ def _team_join(left: DataFrame, right: DataFrame, extra: Sequence[str] = ()) ->
 
 def team_day_results(sides: DataFrame) -> DataFrame:
     """Wins, losses and draws per team, match date and venue (null when a result is missing)."""
-    scope = _ALL
+    scope = _all()
     return sides.groupBy(*TEAM, "match_date", "venue").agg(
         _guarded_count(scope, codes.WIN).alias("wins"),
         _guarded_count(scope, codes.LOSS).alias("losses"),
@@ -183,7 +195,7 @@ def team_timeline(sides: DataFrame) -> DataFrame:
             for o, name in ((codes.WIN, "wins"), (codes.LOSS, "losses"), (codes.DRAW, "draws"))
         ]
 
-    return sides.groupBy(*TEAM, "match_date").agg(*side(_HOME, "home_"), *side(_AWAY, "away_"))
+    return sides.groupBy(*TEAM, "match_date").agg(*side(_home(), "home_"), *side(_away(), "away_"))
 
 
 def timeline_flags(timeline: DataFrame) -> DataFrame:

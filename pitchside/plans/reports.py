@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from pitchside.functions import codes
 from pitchside.functions.formatting import record_text
@@ -74,7 +75,7 @@ def same_day_clashes(matches: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """A team name in Unicode NFC form, trimmed of white space and lower-cased."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
