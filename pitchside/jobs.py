@@ -239,7 +239,8 @@ def league_leader(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame
 
 
 def form_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.form_table(standings_all_seasons(spark, tables_dir))
+    matches = read_results(spark, tables_dir)
+    return reports.form_table(plan.standings_all_seasons(matches), plan.hot_competitions(matches))
 
 
 def team_season_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ right for ordinary competitions (tens to thousands of teams) but would serialise
 group holding, say, a third of all rows.  :func:`rank_within` therefore splits the
 input by group size:
 
-* groups up to ``hot_group_rows`` rows use the plain window;
-* larger ("hot") groups are range-partitioned on ``(group, order)`` so that one group
+* groups known to be small use the plain window;
+* possibly large ("hot") groups are range-partitioned on ``(group, order)`` so that one group
   spreads over many tasks.  Each task numbers its rows locally
   (``monotonically_increasing_id`` is consecutive within a partition), and a small
   table of per-partition chunk counts supplies the offset each chunk needs - the
   number of rows of the same group in earlier partitions.
 
-The hot-group list holds at most ``rows / hot_group_rows`` entries and the chunk table
+Whether any group is hot is decided before the plan is built, from a cheap count
+over the input (:func:`large_groups`), so the common case pays for nothing.  The
+hot-group list holds at most ``rows / min_rows`` entries and the chunk table
 at most ``partitions + hot groups`` entries, so both are broadcast with a proven size
 bound.  Both branches of the hot path read one range exchange (Spark reuses the
 identical exchange), so chunk numbers agree; a lost executor re-runs map tasks with
@@ -30,27 +32,44 @@ from pyspark.sql import functions as F
 HOT_GROUP_ROWS = 1_000_000
 
 
+def large_groups(source: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
+    """Groups of ``source`` with more than ``min_rows`` rows, or None when there are none.
+
+    A partially aggregated count over the key columns alone; the result holds at
+    most ``rows / min_rows`` groups, so it is safe to broadcast.
+    """
+    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    big = counts.where(F.col("_rows") > min_rows).select(*keys)
+    return None if big.isEmpty() else big
+
+
 def rank_within(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column],
     name: str = "position",
-    hot_group_rows: int | None = HOT_GROUP_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group by ``order``; no gaps, no shared places.
 
     ``order`` should be a total order within a group (end it with a unique column)
-    for the numbering to be deterministic.
+    for the numbering to be deterministic.  ``hot`` lists the groups (by some of
+    the ``groups`` columns) that may be too large for one task, such as the result
+    of :func:`large_groups`; their rows are ranked by the range-partitioned path and
+    all other rows by a plain window.  Without ``hot`` every group uses the window.
     """
     groups = list(groups)
     window = Window.partitionBy(*groups).orderBy(*order)
-    if hot_group_rows is None:
+    if hot is None:
         return df.withColumn(name, F.row_number().over(window).cast("long"))
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_rows"))
-    hot = F.broadcast(sizes.where(F.col("_group_rows") > hot_group_rows).select(*groups))
-    cold = df.join(hot, groups, "left_anti")
+    listed = F.broadcast(hot.select(*(F.col(k).alias(f"_h_{k}") for k in hot.columns)))
+    listed_match = None
+    for k in hot.columns:
+        same = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
+        listed_match = same if listed_match is None else listed_match & same
+    cold = df.join(listed, listed_match, "left_anti")
     cold = cold.withColumn(name, F.row_number().over(window).cast("long"))
-    warm = _rank_by_range(df.join(hot, groups, "left_semi"), groups, order, name)
+    warm = _rank_by_range(df.join(listed, listed_match, "left_semi"), groups, order, name)
     return cold.unionByName(warm.select(*cold.columns))
 
 
