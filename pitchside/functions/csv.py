@@ -44,10 +44,13 @@ def header_names(line: Column) -> Column:
     return F.transform(fields, lambda f: F.trim(unquote(f)))
 
 
-def bound_field(fields: Column, names: Column, name: str) -> Column:
-    """The cleaned value of the field called ``name``; null when absent or missing."""
-    i = F.array_position(names, name)
-    return F.when(i > 0, clean_value(F.try_element_at(fields, i.cast("int"))))
+def field_at(fields: Column, position: Column) -> Column:
+    """The cleaned value of the field at 1-based ``position``; null when 0 or missing.
+
+    ``position`` usually comes from ``array_position`` over a file's header names,
+    computed once per file rather than once per line.
+    """
+    return F.when(position > 0, clean_value(F.try_element_at(fields, position)))
 
 
 def whole_number(text: Column) -> Column:

@@ -23,7 +23,7 @@ _CUTOFF_TEXT = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$")
 
 def full_year(two_or_four_digits: Column) -> Column:
     """Widen a two-digit year by the century pivot; four digits pass through."""
-    y = two_or_four_digits.cast("int")
+    y = two_or_four_digits.try_cast("int")
     return (
         F.when(F.length(two_or_four_digits) == 4, y)
         .when(y >= CENTURY_PIVOT, y + 1900)
@@ -31,19 +31,37 @@ def full_year(two_or_four_digits: Column) -> Column:
     )
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
 def day_first_date(text: str | Column) -> Column:
     """Parse day-first date text into a date; anything unreadable becomes null.
 
     Leading and trailing spaces are ignored and ``-`` counts as ``/``.  The text must
     be day/month/year with a one- or two-digit day and month and a two- or four-digit
     year.  Dates that do not exist (``31/02/2019``, ``00/00/00``) give null.
+
+    One shape check and one split per value; the calendar check is arithmetic, so
+    ``make_date`` only ever sees real dates.
     """
     t = F.regexp_replace(F.trim(F.col(text) if isinstance(text, str) else text), "-", "/")
-    day = F.regexp_extract(t, _DAY_FIRST, 1)
-    month = F.regexp_extract(t, _DAY_FIRST, 2)
-    year = full_year(F.regexp_extract(t, _DAY_FIRST, 3))
-    iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), day.cast("int"))
-    return F.when(t.rlike(_DAY_FIRST), F.try_to_date(iso, "yyyy-MM-dd"))
+    parts = F.split(t, "/")
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    year = full_year(F.try_element_at(parts, F.lit(3)))
+    real = (
+        t.rlike(_DAY_FIRST)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
+    )
+    return F.when(real, F.make_date(year, month, day))
 
 
 def parse_cutoff(value: _dt.date | str) -> _dt.date:

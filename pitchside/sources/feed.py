@@ -2,10 +2,12 @@
 
 ``feed_lines`` holds one row per text line of a delivered file.  Each delivery
 carries its own header (line 0), and layouts differ by file, so every data line is
-bound to its delivery's header by name: the header row of each delivery is joined
-to the delivery's lines on ``delivery_id`` (one header per delivery; adaptive skew
-handling splits a very large delivery across tasks), and fields are picked by
-``array_position`` of the header names.
+bound to its delivery's header by name.  Each data line is split into its fields
+once, before the join; each header row yields the position of every required
+field once per delivery; the two meet on ``delivery_id`` (one header row per
+delivery; adaptive skew handling splits a very large delivery across tasks).
+Splitting before the join keeps filters on the bound values, which Catalyst
+pushes into the join condition, from re-running the split per field.
 
 Of the deliveries of one path, the latest (greatest ``received_at``, then greatest
 ``delivery_id``) replaces all earlier ones.
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import codes
-from pitchside.functions.csv import BYTE_ORDER_MARK, bound_field, header_names, split_fields, whole_number
+from pitchside.functions.csv import BYTE_ORDER_MARK, field_at, header_names, split_fields, whole_number
 from pitchside.functions.dates import day_first_date, season_label_from_code
 from pitchside.sources import store
 
@@ -63,30 +65,40 @@ def has_required_fields(names: Column) -> Column:
     return cond
 
 
+def _position(name: str) -> str:
+    return f"_at_{name}"
+
+
 def match_csv_scan(lines: DataFrame) -> DataFrame:
     """Every data line of every delivery, bound by its own header into text-level fields."""
-    data = lines.where(F.col("line_no") >= 1)
-    hdr = headers(lines).select("delivery_id", "names")
-    bound = data.join(hdr, "delivery_id", "inner")
-    fields = split_fields(F.col("line"))
-    staged = bound.select(
-        "delivery_id", "feed_path", "line_no", "line", "names", fields.alias("_f")
+    data = lines.where(F.col("line_no") >= 1).select(
+        "delivery_id", "feed_path", "line_no", "line", split_fields(F.col("line")).alias("_f")
     )
-    f, n = F.col("_f"), F.col("names")
-    return staged.select(
+    names = F.col("names")
+    hdr = headers(lines).select(
+        "delivery_id",
+        has_required_fields(names).alias("complete_header"),
+        *(F.array_position(names, n).cast("int").alias(_position(n)) for n in REQUIRED_FIELDS),
+    )
+    bound = data.join(hdr, "delivery_id", "inner")
+
+    def field(name: str) -> Column:
+        return field_at(F.col("_f"), F.col(_position(name)))
+
+    return bound.select(
         "delivery_id",
         "feed_path",
         "line_no",
         F.regexp_extract("feed_path", _PATH, 2).alias("league"),
         F.regexp_extract("feed_path", _PATH, 1).alias("season_code"),
-        bound_field(f, n, "Date").alias("date_text"),
-        bound_field(f, n, "HomeTeam").alias("home_team"),
-        bound_field(f, n, "AwayTeam").alias("away_team"),
-        whole_number(bound_field(f, n, "FTHG")).alias("home_goals"),
-        whole_number(bound_field(f, n, "FTAG")).alias("away_goals"),
-        bound_field(f, n, "FTR").alias("result"),
+        field("Date").alias("date_text"),
+        field("HomeTeam").alias("home_team"),
+        field("AwayTeam").alias("away_team"),
+        whole_number(field("FTHG")).alias("home_goals"),
+        whole_number(field("FTAG")).alias("away_goals"),
+        field("FTR").alias("result"),
         "line",
-        has_required_fields(n).alias("complete_header"),
+        "complete_header",
     )
 
 
@@ -106,7 +118,8 @@ def _not_empty() -> Column:
 
 def current_records(lines: DataFrame) -> DataFrame:
     """Non-empty records of the latest delivery of each path, with the parsed date."""
-    scan = match_csv_scan(lines).join(latest_deliveries(lines), "delivery_id", "left_semi")
+    current = lines.join(latest_deliveries(lines), "delivery_id", "left_semi")
+    scan = match_csv_scan(current)
     return scan.where(_not_empty()).withColumn("match_date", day_first_date("date_text"))
 
 
