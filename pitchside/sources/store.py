@@ -23,8 +23,10 @@ PARTITIONS = ["league", "season"]
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A session without one (a local run) gets a fresh folder of its own, which is
-    then also set as the session's checkpoint folder.
+    On a cluster the setting is required: every executor must see the folder, so
+    a machine-local fallback would lose data with a lost executor.  A ``local[...]``
+    session without one gets a fresh folder of its own, which is then also set as
+    the session's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -32,6 +34,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     local = tempfile.mkdtemp(prefix="pitchside-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
