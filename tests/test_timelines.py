@@ -80,3 +80,28 @@ def test_running_totals_brute_force(spark, data_dir):
                          *(None if k in dead else tally[k] for k in tally)))
     got_rows = sorted((tuple(r) for r in got.collect()), key=repr)
     assert got_rows == sorted(want, key=repr)
+
+
+def test_running_totals_spreads_a_heavily_copied_match(spark):
+    from pyspark.sql import Window
+
+    # Made-up archive: the first match is stored 10,000 times, more than one expansion chunk.
+    first = (1, "L", "2000/01", dt.date(2000, 8, 1), "A", "B", 2, 1, "H")
+    rows = [first] * 10_000 + [(2, "L", "2000/01", dt.date(2000, 8, 8), "B", "A", 0, 0, "D")] * 2
+    rows.append((3, "L", "2000/01", dt.date(2000, 8, 15), "A", "C", None, 3, "A"))
+    sides = team_matches(make_results(spark, rows))
+    got = running_totals(sides)
+    numbered = sides.withColumn("_r", F.monotonically_increasing_id())
+    w = Window.partitionBy("league", "season", "team").orderBy(
+        "match_date", "match_id", "venue", "_r"
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    want = numbered.select(
+        "league", "season", "team", "match_id", "match_date",
+        F.count(F.lit(1)).over(w).cast("long").alias("played"),
+        *(F.sum((F.col("outcome") == c).cast("int")).over(w).cast("long").alias(n)
+          for n, c in (("wins", "W"), ("losses", "L"), ("draws", "D"))),
+        *(F.when(F.count_if(F.col(v).isNull()).over(w) == 0, F.sum(v).over(w)).cast("long").alias(v)
+          for v in ("points", "goals_for", "goals_against")),
+    )
+    assert got.count() == 2 * len(rows)
+    assert _same(got, want)
