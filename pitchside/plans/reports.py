@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -223,11 +223,14 @@ def previous_season(season: Column) -> Column:
 
 
 def team_season_history(table: DataFrame) -> DataFrame:
-    """Each team's final position season by season, beside its previous season's position."""
-    sized = table.select(
-        *TEAM, "position", "points",
-        F.count(F.lit(1)).over(Window.partitionBy(*COMPETITION)).alias("teams"),
-    )
+    """Each team's final position season by season, beside its previous season's position.
+
+    The team count of each competition comes from an aggregate joined back (one row
+    per competition), not a window over the competition, so no competition's rows
+    need to meet in one task.
+    """
+    teams = table.groupBy(*COMPETITION).agg(F.count(F.lit(1)).alias("teams"))
+    sized = table.select(*TEAM, "position", "points").join(teams, COMPETITION, "inner")
     prev = table.select(
         F.col("league").alias("_league"),
         F.col("season").alias("_season"),
