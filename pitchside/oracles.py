@@ -1,7 +1,8 @@
 """DuckDB SQL that states what the queries return, as an independent check.
 
-The SQL lives in ``pitchside/sql`` as one file per result, named for what it
-computes.  Per-team results share three building blocks: the team rows, the
+Each result's SQL is its own file, named for what it computes, in the package
+that holds the query's code: per-team operators in ``pitchside/operators``,
+standings and reports in ``pitchside/plans``, feed checks in ``pitchside/sources``.  Per-team results share three building blocks: the team rows, the
 venue totals paired by team, and the latest-first form.  The SQL reads the stored
 tables as views under their own names (``results``, ``feed_lines``, ...).
 """
@@ -59,8 +60,16 @@ _FLAGSHIP_SCOPE = (
 )
 
 
+# Packages holding SQL files, searched in this order.
+_HOMES = ("pitchside.operators", "pitchside.plans", "pitchside.sources")
+
+
 def _read(name: str) -> str:
-    return resources.files("pitchside.sql").joinpath(name).read_text(encoding="utf-8")
+    for home in _HOMES:
+        path = resources.files(home).joinpath(name)
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    raise FileNotFoundError(name)
 
 
 def compose(parts: str | None, result: str) -> str:
