@@ -38,7 +38,7 @@ STANDINGS_COLUMNS = [
 class Rules:
     """How a standings table is built.
 
-    The defaults reproduce the classic table this library was modelled on:
+    The defaults give the classic table:
 
     * ``pct_formula="product"``: ``points_pct`` is ``(points / 3) * played``, which is
       not a share (90 points from 38 matches gives 1140).  ``"share"`` gives the

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what the SQL returns."""
+"""Every query with DuckDB SQL beside its code returns exactly what the SQL returns."""
 
 import math
 import os
