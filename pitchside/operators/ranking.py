@@ -16,9 +16,10 @@ Whether any group is hot is decided before the plan is built, from a cheap count
 over the input (:func:`large_groups`), so the common case pays for nothing.  The
 hot-group list holds at most ``rows / min_rows`` entries and the chunk table
 at most ``partitions + hot groups`` entries, so both are broadcast with a proven size
-bound.  Both branches of the hot path read one range exchange (Spark reuses the
-identical exchange), so chunk numbers agree; a lost executor re-runs map tasks with
-the same range bounds, so they still agree after a retry.
+bound.  Range bounds come from a sample, and two reads of a shuffled input may
+sample different rows, so the numbered rows are checkpointed to the shared
+checkpoint folder once: the chunk table and the numbering read the same chunk and
+sequence numbers, and so does a retried task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.sources.store import checkpointed
+
 # Groups with more rows than this are ranked by the distributed range path.
 HOT_GROUP_ROWS = 1_000_000
 
@@ -80,6 +83,7 @@ def _rank_by_range(df: DataFrame, groups: list[str], order: Sequence[Column], na
         .withColumn("_chunk", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
+    staged = checkpointed(staged)
     chunks = staged.groupBy("_chunk", *groups).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )

@@ -105,3 +105,22 @@ def test_running_totals_spreads_a_heavily_copied_match(spark):
     )
     assert got.count() == 2 * len(rows)
     assert _same(got, want)
+
+
+def test_running_totals_hot_teams_match_the_window(spark, data_dir):
+    sides = team_matches(spark.read.parquet(f"{data_dir}/odd/results.parquet"))
+    assert _same(running_totals(sides, hot_team_rows=3), running_totals(sides))
+
+
+def test_running_totals_spread_one_team_over_many_tasks(spark):
+    # Made-up archive: team A plays 600 distinct matches, some copied, one undated.
+    rows = []
+    for i in range(600):
+        day = None if i == 17 else dt.date(2000, 8, 1) + dt.timedelta(days=i // 3)
+        hg, ag = (i % 4, i % 3) if i % 50 else (None, 1)
+        res = None if i == 99 else ("H" if (hg or 0) > ag else "A" if (hg or 0) < ag else "D")
+        rows.append((i, "L", "2000/01", day, "A", f"T{i % 7}", hg, ag, res))
+        if i % 40 == 0:
+            rows.append(rows[-1])
+    sides = team_matches(make_results(spark, rows))
+    assert _same(running_totals(sides, hot_team_rows=100), running_totals(sides))
