@@ -9,8 +9,8 @@ fifteen for the streak by default), the window is a per-team top-n:
 ``row_number() <= n`` plans as a ``WindowGroupLimit`` that Spark also runs *before*
 the shuffle, so no task ever receives more than n rows per team from any input
 partition - a team with millions of repeated rows stays cheap.  An uncapped streak
-first collapses repeated rows into one row with a multiplicity, which bounds every
-per-team window by the team's distinct matches.
+is found without any per-team window: the latest row that breaks the run is an
+aggregate, and the rows after it are counted through a join.
 """
 
 from __future__ import annotations
@@ -61,40 +61,47 @@ def _capped_form(sides: DataFrame, keys: Sequence[str], recent_n: int, streak_ca
     return top.groupBy(*keys).agg(*aggs)
 
 
-def _collapsed_form(sides: DataFrame, keys: Sequence[str], recent_n: int, streak_cap: int | None) -> DataFrame:
-    """Form over repeated rows collapsed into one row with a multiplicity.
+def _uncapped_form(sides: DataFrame, keys: Sequence[str], recent_n: int) -> DataFrame:
+    """Form with uncapped streaks, without a window over all of a team's rows.
 
-    ``before`` is the number of the team's rows later than this one, so the row
-    fills slots ``before + 1 .. before + mult`` of the latest-first order.
+    The recent record comes from the per-team top-n above.  A run of one outcome
+    is the number of the team's rows later than its latest row with another (or a
+    null) outcome: that latest row is a max aggregate, which Spark combines
+    map-side, and the rows after it are counted by a join back to the team's rows
+    followed by a count.  No step needs a team's rows in one task; AQE can split
+    a very large team's join partition.
     """
-    collapsed = sides.groupBy(*keys, "match_date", "match_id", "venue", "outcome").agg(
-        F.count(F.lit(1)).alias("mult")
+    keys = list(keys)
+    at = F.struct("match_date", "match_id", "venue")
+    o = F.col("outcome")
+    breaks = sides.groupBy(*keys).agg(
+        *(F.max(F.when(~o.eqNullSafe(code), at)).alias(f"_break_{name}") for code, name, _ in _OUTCOMES)
     )
-    w = latest_first(keys)
-    team = Window.partitionBy(*keys)
-    o, mult = F.col("outcome"), F.col("mult")
-    staged = collapsed.select(
-        *keys,
-        "outcome",
-        "mult",
-        F.row_number().over(w).alias("rn"),
-        F.coalesce(F.sum(mult).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+    breaks = breaks.select(*(F.col(k).alias(f"_b_{k}") for k in keys), *(c for c in breaks.columns if c.startswith("_break_")))
+    cond = None
+    for k in keys:
+        same = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+        cond = same if cond is None else cond & same
+    rows = sides.select(*keys, at.alias("_at")).join(breaks, cond, "inner")
+    runs = rows.groupBy(*keys).agg(
+        *(F.count_if(F.col(f"_break_{name}").isNull() | (F.col("_at") > F.col(f"_break_{name}"))).alias(streak)
+          for _, name, streak in _OUTCOMES)
     )
-    cols = [
-        F.min(F.when(~o.eqNullSafe(code), F.col("rn"))).over(team).alias(f"_break_{name}")
-        for code, name, _ in _OUTCOMES
-    ]
-    staged = staged.select("*", *cols)
-    take = F.greatest(F.least(mult, F.lit(recent_n) - F.col("before")), F.lit(0))
-    aggs: list[Column] = []
-    for code, name, streak in _OUTCOMES:
-        aggs.append(F.sum(F.when(o == code, take).otherwise(0)).cast("long").alias(f"recent_{name}"))
-        brk = F.col(f"_break_{name}")
-        run = F.sum(F.when(brk.isNull() | (F.col("rn") < brk), mult).otherwise(0))
-        if streak_cap is not None:
-            run = F.least(run, F.lit(streak_cap))
-        aggs.append(run.cast("long").alias(streak))
-    return staged.groupBy(*keys).agg(*aggs)
+    top = recent_matches(sides, recent_n, keys)
+    recent = top.groupBy(*keys).agg(
+        *(F.count_if(o == code).alias(f"recent_{name}") for code, name, _ in _OUTCOMES)
+    )
+    recent = recent.select(
+        *(F.col(k).alias(f"_r_{k}") for k in keys), *(f"recent_{name}" for _, name, _ in _OUTCOMES)
+    )
+    cond = None
+    for k in keys:
+        same = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = same if cond is None else cond & same
+    out: list[Column] = [F.col(k) for k in keys]
+    for _, name, streak in _OUTCOMES:
+        out += [F.col(f"recent_{name}").cast("long").alias(f"recent_{name}"), F.col(streak).cast("long").alias(streak)]
+    return runs.join(recent, cond, "inner").select(*out)
 
 
 def team_form(
@@ -110,7 +117,7 @@ def team_form(
     is non-zero, and all are 0 when the latest outcome is null.
     """
     if streak_cap is None:
-        return _collapsed_form(sides, keys, recent_n, None)
+        return _uncapped_form(sides, keys, recent_n)
     return _capped_form(sides, keys, recent_n, streak_cap)
 
 
