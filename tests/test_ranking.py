@@ -20,3 +20,19 @@ def test_hot_path_equals_window(spark):
 def test_no_large_groups_gives_none(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "g string, v int")
     assert large_groups(df, ["g"], 5) is None
+
+
+def test_hot_path_on_shuffled_input_equals_window(spark):
+    # Enough shuffled rows that the range bounds come from a sample, not from every row.
+    df = (
+        spark.range(20000)
+        .select(F.when(F.col("id") % 5 == 0, None).otherwise((F.col("id") % 3).cast("string")).alias("g"),
+                (F.col("id") * 7919 % 1000).alias("score"), "id")
+        .repartition(7)
+    )
+    order = [F.col("score").desc(), F.col("id").asc()]
+    hot = large_groups(df, ["g"], 1000)
+    split = rank_within(df, ["g"], order, "pos", hot)
+    plain = rank_within(df, ["g"], order, "pos")
+    assert split.count() == 20000
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
