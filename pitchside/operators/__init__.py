@@ -1 +1 @@
-"""Per-team building blocks: team rows, tallies, form, rates and ranking."""
+"""Per-team building blocks: team rows, tallies, form, rates, running sums and ranking."""
