@@ -17,6 +17,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _STEP = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED = _VALUES.copy()
@@ -67,9 +68,9 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _hash_slice(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     solid = np.zeros(len(data) + 1, bool)
-    np.logical_not(_IS_SPACE[data], out=solid[:-1])
+    np.logical_not(between[data], out=solid[:-1])
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     cuts = offsets[:-1]
@@ -84,10 +85,10 @@ def _hash_slice(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tu
     return hashes, np.diff(np.searchsorted(first, offsets))
 
 
-def word_hashes(column, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column, fold_case: bool = False, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the number of words of each text.
 
-    ``fold_case`` reads A-Z as a-z.
+    ``fold_case`` reads A-Z as a-z.  Without ``marks``, ASCII punctuation separates words too.
     """
     data, offsets = text_bytes(column)
     values = _FOLDED if fold_case else _VALUES
@@ -95,7 +96,7 @@ def word_hashes(column, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray
     while row < len(offsets) - 1:  # slices that fit the processor's cache
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SLICE_BYTES, "right")) - 1)
         part = offsets[row:end + 1]
-        h, c = _hash_slice(data[part[0]:part[-1]], part - part[0], values)
+        h, c = _hash_slice(data[part[0]:part[-1]], part - part[0], values, _IS_SPACE if marks else _IS_MARK)
         hashes.append(h)
         counts.append(c)
         row = end
