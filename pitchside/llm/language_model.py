@@ -27,6 +27,8 @@ from pitchside.llm.words import mix, slices, word_hashes
 
 #: Hash of the token that ends every text; it is also what the first word follows.
 END = np.uint64(0x5DEECE66D1234567 & ~1)
+#: Text in one chunk.
+CHUNK_BYTES = 12 << 20
 #: Words whose keys one bucket should hold at most, on average.
 BUCKET_WORDS = 4_000_000
 
@@ -43,7 +45,7 @@ def _unpack(data: bytes, kind) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, number = TaskContext.get().partitionId(), 0
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", CHUNK_BYTES):
         words, counts = word_hashes(batch.column("text"), fold_case=True)
         tokens = np.full(len(words) + len(counts), END)
         tokens[np.arange(len(words)) + np.repeat(np.arange(len(counts)), counts)] = words & ~np.uint64(1)
