@@ -7,9 +7,10 @@ a coordinate with a probability equal to their weighted Jaccard similarity.  Ban
 signature bring candidates together, and the exact similarity decides.
 
 Large groups are never expanded into all pairs.  Exact copies stand for one text.  In
-each bucket, every text is first compared with one other, the bucket's centre.  Only
-texts of a bucket that are still in different groups after that are compared in pairs, so
-no link between candidates is lost.
+each bucket, every text is first compared with one other, the bucket's centre; a few
+turns with other centres follow for the texts that are still apart from them.  Only texts
+of a bucket that are in different groups after that are compared in pairs, so no link
+between candidates is lost.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.tables import documents, saved
-from pitchside.llm.words import mix, rolling, room, slices, word_hashes
+from pitchside.llm.words import WORD, mix, rolling, room, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a pair misses all bands with a probability of 0.00006.
 BANDS, BAND_SIZE = 32, 6
 SIZE = BANDS * BAND_SIZE
+#: Turns in which the texts of a bucket are compared with one of them.
+CENTRES = 2
 #: Darts thrown at a text: enough to hit all coordinates in most cases; the others get more.
 DARTS = SIZE * (np.log(SIZE) + 2)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -124,6 +127,26 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(alike >= SIMILARITY - 1e-12))
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", 8 << 20):
+        elements, docs, _ = weighted_shingles(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([pa.array(elements.view(np.int64)), batch.column("node").take(pa.array(docs))], ["element", "node"])
+
+
+def _shared_weight(texts: DataFrame) -> DataFrame:
+    """``node``, its ``weight``, and the part of it that any other text has in ``common``.
+
+    Two texts cannot be more similar than these allow, which rules out most pairs of
+    texts that were edited too much.
+    """
+    elements = texts.mapInArrow(_elements, "element long, node long")
+    owners = elements.groupBy("element").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    alone = owners.groupBy("node").agg(F.count("*").alias("alone"))
+    weight = F.greatest(F.regexp_count("text", F.lit(WORD)) - (SHINGLE_WORDS - 1), F.lit(1))
+    return texts.select("node", weight.alias("weight")).join(alone, "node", "left").select(
+        "node", "weight", (F.col("weight") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
     left = texts.select(F.col("node").alias("a"), "text")
@@ -166,22 +189,32 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     words = rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     signed = saved(words.select("node", "text").mapInArrow(_sign, "node long, bands array<bigint>").groupBy("node").agg(F.min("bands").alias("bands")), "signatures")
     members = signed.select("node", F.explode("bands").alias("band"))
-    pick = F.struct(F.xxhash64("node", "band").alias("h"), "node")
-    centres = members.groupBy("band").agg(F.min(pick)["node"].alias("centre"), F.count("*").alias("n")).where("n > 1").select("band", "centre")
-    shared = saved(members.join(centres, "band"), "buckets")
-    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    first = saved(shared.where("node <> centre").select(*ordered("node", "centre")).distinct(), "pairs")
-    wanted = shared.select("node").distinct()
-    texts = saved(words.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
-    links = saved(_links(first, texts), "similar")
-    groups = connected_groups(links)
-    # Buckets whose texts are still apart: compare those that no centre has brought together.
-    placed = shared.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("group"))
-    apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
-    placed = placed.join(apart, "band", "left_semi")
-    other = placed.select("band", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    rest = placed.join(other, "band").where("group < other_group").select(*ordered("node", "other")).distinct().join(first, ["a", "b"], "left_anti")
-    groups = saved(connected_groups(links.unionAll(_links(rest, texts))), "groups")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = saved(members.join(sizes, "band"), "buckets")
+    shared = saved(members.join(sizes, "band").select("band", "node"), "buckets")
+    texts = words.select("node", "text").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    texts = saved(texts, "candidate-texts")
+    shared = saved(shared.join(_shared_weight(texts), "node"), "buckets")
+    placed, tried, links = shared.withColumn("group", F.col("node")), None, None
+    for turn in range(CENTRES + 1):
+        other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "weight", "common")))
+        if turn < CENTRES:  # each text of a bucket with one other, first with that which has the least of its own
+            rank = F.col("other_common") / F.col("other_weight") if turn == 0 else F.xxhash64("other_node", F.lit(turn))
+            other = other.groupBy("band").agg(F.max(F.struct(rank.alias("rank"), *other.columns[1:])).alias("pick")).select("band", "pick.*").drop("rank")
+        # After that the rest: all texts of a bucket that are still apart.
+        apart = F.col("group") < F.col("other_group") if turn == CENTRES else F.col("group") != F.col("other_group")
+        enough = F.least("common", "other_common") >= SIMILARITY / (1 + SIMILARITY) * (F.col("weight") + F.col("other_weight")) - 1e-6
+        pairs = placed.join(other, (placed["band"] == other["band"]) & apart & enough)
+        pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = _links(pairs, texts)
+        tried = pairs if tried is None else tried.unionAll(pairs)
+        links = saved(found if links is None else found.unionAll(links), "similar")
+        groups = connected_groups(links)
+        placed = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
+        placed = saved(placed.join(mixed, "band", "left_semi"), "buckets")
+    groups = saved(groups, "groups")
     placed = rows.select("id", "node", F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("has_words")).join(groups, "node", "left")
     placed = saved(placed.select("id", F.when(F.col("has_words"), F.coalesce("group", "node")).alias("group")), "placed")
     least = placed.where("group is not null").groupBy("group").agg(F.min("id").alias("least"))
