@@ -28,19 +28,34 @@ from pitchside.llm.words import mix, slices, word_hashes
 #: Hash of the token that ends every text; it is also what the first word follows.
 END = np.uint64(0x5DEECE66D1234567 & ~1)
 #: Text in one chunk.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 #: Words whose keys one bucket should hold at most, on average.
 BUCKET_WORDS = 4_000_000
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Integers by byte plane, so that the high zero bytes compress away."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Integers by byte plane, compressed: the high planes are mostly zeros."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(memoryview(data)[8:], decompressed_size=size, codec="zstd")
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _by_frequency(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes renumbered so that frequent ones are small, and the old code of each new one."""
+    order = np.argsort(-np.bincount(codes, minlength=n), kind="stable")
+    new = np.empty(n, np.int32)
+    new[order] = np.arange(n, dtype=np.int32)
+    return new[codes], order
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    for at in range(batch.num_rows):
+        yield from batch.slice(at, 1).to_pylist()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,18 +65,20 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.full(len(words) + len(counts), END)
         tokens[np.arange(len(words)) + np.repeat(np.arange(len(counts)), counts)] = words & ~np.uint64(1)
         vocabulary, codes = np.unique(tokens, return_inverse=True)
+        codes, order = _by_frequency(codes, len(vocabulary))
         one = lambda column: pa.array([column.to_pylist()], pa.list_(column.type))
         yield pa.RecordBatch.from_arrays([
             pa.array([(part << 32) + number]), one(batch.column("id")), one(batch.column("train")),
             pa.array([(counts + 1).tolist()], pa.list_(pa.int64())),
-            pa.array([_pack(vocabulary)]), pa.array([_pack(codes.astype(np.int32))]),
-        ], ["chunk", "id", "train", "lengths", "vocabulary", "codes"])
+            pa.array([_pack(vocabulary)]), pa.array([_pack(order.astype(np.int32))]), pa.array([_pack(codes)]),
+        ], ["chunk", "id", "train", "lengths", "vocabulary", "ranks", "codes"])
         number += 1
 
 
 def _keys(row: dict) -> tuple[np.ndarray, ...]:
     """Distinct words and pairs of a chunk as sorted keys, with what leads back to its tokens."""
-    vocabulary, codes = _unpack(row["vocabulary"], np.uint64), _unpack(row["codes"], np.int32).astype(np.int64)
+    vocabulary = _unpack(row["vocabulary"], np.uint64)
+    codes = _unpack(row["ranks"], np.int32).astype(np.int64)[_unpack(row["codes"], np.int32)]
     before = np.concatenate([[np.searchsorted(vocabulary, END)], codes[:-1]])
     pairs, pair_of = np.unique(before << 32 | codes, return_inverse=True)
     first, second = vocabulary[pairs >> 32], vocabulary[pairs & 0xFFFFFFFF]
@@ -74,7 +91,7 @@ def _keys(row: dict) -> tuple[np.ndarray, ...]:
 def _ask(buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 keys, order, codes, pairs, pair_of = _keys(row)
                 train = np.repeat(np.array(row["train"], bool), row["lengths"])
                 words = len(keys) - len(pairs)
@@ -106,7 +123,7 @@ def _answer(table: pa.Table) -> pa.Table:
     types = int(np.count_nonzero(total[distinct & np.uint64(1) == 0]))
     answers = [_pack(total[place[a:b]]) for a, b in zip(edges[:-1], edges[1:])]
     return pa.table({"bucket": pa.array([bucket] * (len(chunks) + 1), pa.int32()), "chunk": pa.array([*chunks, -1], pa.int64()),
-                     "totals": pa.array([*answers, b""], pa.binary()), "types": pa.array([0] * len(chunks) + [types], pa.int64())})
+                     "totals": pa.array([*answers, None], pa.binary()), "types": pa.array([0] * len(chunks) + [types], pa.int64())})
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -125,17 +142,17 @@ def _cells(pair: np.ndarray, context: np.ndarray, word: np.ndarray, weight: np.n
     return cells, np.bincount(place, weight).astype(np.int64)
 
 
-MATCHED = ("types long, id {id}, train array<boolean>, lengths array<bigint>, pair binary, context binary, word binary, "
+MATCHED = ("types long, id {id}, train array<boolean>, lengths array<bigint>, pair binary, word binary, "
            "codes binary, cells array<bigint>, cell_tokens array<bigint>")
 
 
 def _match(kind: pa.DataType):
     schema = pa.schema([("types", pa.int64()), ("id", pa.list_(kind)), ("train", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
-                        *((x, pa.binary()) for x in ("pair", "context", "word", "codes")),
+                        *((x, pa.binary()) for x in ("pair", "word", "codes")),
                         *((x, pa.list_(pa.int64())) for x in ("cells", "cell_tokens"))])
 
     def match(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        """Each token's three counts, stored as a code into the chunk's distinct triples."""
+        """Each token's counts (with the word before it, and alone) as a code into the chunk's distinct ones."""
         if not chunk.num_rows:
             return pa.Table.from_pylist([{"types": sum(answers.column("types").to_pylist())}], schema)
         row = chunk.to_pylist()[0]
@@ -143,15 +160,16 @@ def _match(kind: pa.DataType):
         answers = answers.sort_by("bucket")
         total = np.empty(len(keys), np.int64)
         total[order] = np.concatenate([_unpack(x.as_py(), np.int64) for x in answers.column("totals")])
-        pair, context, word = total[len(keys) - len(pairs):], total[pairs >> 32], total[pairs & 0xFFFFFFFF]
-        triple = mix((pair * 0x9E3779B97F4A7C1 + context * 0x2545F4914F6CDD1 + word * 0x5851F42D4C957F2).astype(np.uint64))
-        _, first, triple_of = np.unique(triple, return_index=True, return_inverse=True)
-        pair, context, word, tokens = pair[first], context[first], word[first], triple_of[pair_of]
+        pair, word = total[len(keys) - len(pairs):], total[pairs & 0xFFFFFFFF]
         train = np.repeat(np.array(row["train"], bool), row["lengths"])
-        cells, weight = _cells(pair, context, word, np.bincount(tokens[train], minlength=len(first)))
+        cells, weight = _cells(pair, total[pairs >> 32], word, np.bincount(pair_of[train], minlength=len(pairs)))
+        both = mix((pair * 0x9E3779B97F4A7C1 + word * 0x5851F42D4C957F2).astype(np.uint64))
+        _, first, code = np.unique(both, return_index=True, return_inverse=True)
+        tokens, order = _by_frequency(code[pair_of], len(first))
+        pair, word = (x[first[order]] for x in (pair, word))
         return pa.Table.from_pylist([{
-            "types": 0, "id": row["id"], "train": row["train"], "lengths": row["lengths"], "pair": _pack(pair), "context": _pack(context),
-            "word": _pack(word), "codes": _pack(tokens.astype(np.int32)), "cells": cells.tolist(), "cell_tokens": weight.tolist()}], schema)
+            "types": 0, "id": row["id"], "train": row["train"], "lengths": row["lengths"], "pair": _pack(pair), "word": _pack(word),
+            "codes": _pack(tokens), "cells": cells.tolist(), "cell_tokens": weight.tolist()}], schema)
     return match
 
 
@@ -179,16 +197,17 @@ def _score(weights: np.ndarray, size: int, types: int):
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
-                pair, context, word = (_unpack(row[x].as_py(), np.int64) for x in ("pair", "context", "word"))
+                pair, word = (_unpack(row[x].as_py(), np.int64) for x in ("pair", "word"))
                 lengths = np.array(row["lengths"].as_py())
                 starts = np.cumsum(lengths) - lengths
                 tokens = _unpack(row["codes"].as_py(), np.int32)
+                context = np.roll(word[tokens], 1)  # a chunk ends, as every text does, with the end token
                 mixed = weights[:, _level(context)]
-                p = mixed[0] * pair / np.maximum(context, 1) + mixed[1] * word / max(size, 1) + mixed[2] / (types + 1)
+                p = mixed[0] * pair[tokens] / np.maximum(context, 1) + mixed[1] * word[tokens] / max(size, 1) + mixed[2] / (types + 1)
                 base = np.log10((word + 1) / (size + types + 1))
-                total = lambda x: np.add.reduceat(x[tokens], starts)
-                yield pa.RecordBatch.from_arrays([row["id"].values, row["train"].values, pa.array(lengths), pa.array(total((word > 0).astype(np.int64))),
-                                                  pa.array(total(base)), pa.array(total(np.log10(p)))],
+                total = lambda x: np.add.reduceat(x, starts)
+                yield pa.RecordBatch.from_arrays([row["id"].values, row["train"].values, pa.array(lengths), pa.array(total((word > 0).astype(np.int64)[tokens])),
+                                                  pa.array(total(base[tokens])), pa.array(total(np.log10(p)))],
                                                  ["id", "train", "n_tokens", "n_known", "base_score", "score"])
     return score
 
@@ -209,7 +228,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["id"].dataType
     chunks = saved(rows.mapInArrow(
-        _chunks, f"chunk long, id array<{kind.simpleString()}>, train array<boolean>, lengths array<bigint>, vocabulary binary, codes binary"), "word-codes")
+        _chunks, f"chunk long, id array<{kind.simpleString()}>, train array<boolean>, lengths array<bigint>, vocabulary binary, ranks binary, codes binary"), "word-codes")
     sizes = chunks.select(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"),
                           F.aggregate(F.arrays_zip("train", "lengths"), F.lit(0).cast("long"), lambda a, x: a + F.when(x.train, x.lengths).otherwise(0)).alias("t"))
     n, size = (int(x or 0) for x in sizes.agg(F.sum("n"), F.sum("t")).first())
@@ -223,7 +242,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     cells = (counted.select(F.explode(F.arrays_zip("cells", "cell_tokens")).alias("c")).groupBy("c.cells").agg(F.sum("c.cell_tokens").alias("n"))
              .orderBy("cells").collect())  # at most one row per bucket and pair of half-octave steps
     weights = mixture_weights(np.array([r[0] for r in cells], np.int64), np.array([r[1] for r in cells], np.float64), size, types)
-    scored = counted.where(F.col("id").isNotNull()).select("id", "train", "lengths", "pair", "context", "word", "codes").mapInArrow(
+    scored = counted.where(F.col("id").isNotNull()).select("id", "train", "lengths", "pair", "word", "codes").mapInArrow(
         _score(weights, size, types), f"id {kind.simpleString()}, train boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(doc_id), "train", "n_tokens", "n_known", F.lit(size).cast("long").alias("train_tokens"), "base_score", "score")
 
