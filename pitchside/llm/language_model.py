@@ -186,7 +186,7 @@ def mixture_weights(cells: np.ndarray, tokens: np.ndarray, size: int, types: int
     for _ in range(steps):
         share = weights[:, level] * estimates
         share *= tokens / share.sum(0)
-        weights = np.stack([np.bincount(level, x, 66) for x in share]) + 1
+        weights = np.stack([np.bincount(level, x, 66) for x in share]) + 1.0
         weights[0, 0] = 0  # a context never seen says nothing about what follows
         weights /= weights.sum(0)
     return weights
