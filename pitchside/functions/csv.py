@@ -1,7 +1,7 @@
 """CSV fields of raw text lines, split on the JVM without a Python round trip.
 
-A line is split into its fields by one regular expression that matches a field
-after the start of the line or a comma: either a double-quoted field (which may
+A line is split into its fields by one regular expression.  The line gets a comma in
+front, so that each field, an empty first one too, is what follows a comma: either a double-quoted field (which may
 hold commas, with ``""`` standing for a quote) or a run of non-commas.  The
 quantifiers are possessive, so long quoted notes never backtrack.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: quoted (commas allowed, "" is a quote) or plain.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Text that stands for a missing value once a field is trimmed.
 MISSING_TEXT = ("", "NA")
@@ -22,7 +22,7 @@ BYTE_ORDER_MARK = "﻿"
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line, quotes still on, as an array of strings."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -41,7 +41,7 @@ def clean_value(field: Column) -> Column:
 def header_names(line: Column) -> Column:
     """Column names of a header line, with a leading byte-order mark dropped."""
     fields = split_fields(F.regexp_replace(line, "^" + BYTE_ORDER_MARK, ""))
-    return F.transform(fields, lambda f: F.trim(unquote(f)))
+    return F.transform(fields, unquote)
 
 
 def field_at(fields: Column, position: Column) -> Column:

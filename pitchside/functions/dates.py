@@ -74,7 +74,7 @@ def parse_cutoff(value: _dt.date | str) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     if isinstance(value, str):
-        m = _CUTOFF_TEXT.match(value.strip())
+        m = _CUTOFF_TEXT.fullmatch(value)
         if m:
             month, day, year = (int(g) for g in m.groups())
             try:
@@ -86,7 +86,7 @@ def parse_cutoff(value: _dt.date | str) -> _dt.date:
 
 def check_season_label(season: str) -> str:
     """Validate a season label ``YYYY/YY`` naming two consecutive years."""
-    m = _SEASON_LABEL.match(season) if isinstance(season, str) else None
+    m = _SEASON_LABEL.fullmatch(season) if isinstance(season, str) else None
     if not m or (int(m.group(1)) + 1) % 100 != int(m.group(2)):
         raise ValueError(f"season must look like '2018/19' with consecutive years, not {season!r}")
     return season

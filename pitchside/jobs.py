@@ -240,7 +240,7 @@ def league_leader(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame
 
 def form_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches = read_results(spark, tables_dir)
-    return reports.form_table(plan.standings_all_seasons(matches), plan.hot_competitions(matches))
+    return reports.form_table(plan.standings_all_seasons(matches))
 
 
 def team_season_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,10 +276,16 @@ def match_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.quarantine_feed_rows(_lines(spark, tables_dir))
+    """Write the records that fail validation apart from the archive, and read them back."""
+    rows = feed.quarantine_feed_rows(_lines(spark, tables_dir))
+    root = f"{store.work_dir(spark)}/quarantine"
+    store.write_version(rows, root, partition_by=[])
+    return store.read_current(spark, root, rows.schema)
 
 
 def merge_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored archive up to the latest deliveries, and report what each delivery changed."""
+    ingest_match_feed(spark, tables_dir)
     return feed.merge_feed_deliveries(_lines(spark, tables_dir))
 
 

@@ -1,103 +1,49 @@
-"""Running sums within groups, safe against one group holding a large share of the rows.
+"""Running sums within groups, spread over many tasks by a fixed rule.
 
-A running sum is a window ``sum(...) over (partition by group order by ...)``,
-which sends every row of a group to one task.  That suits ordinary teams (tens to
-thousands of matches) but would serialise a group holding, say, a third of all
-rows.  :func:`cumulative_sums` therefore takes an optional list of hot groups (from
-:func:`pitchside.operators.ranking.large_groups`):
-
-* rows of the other groups use the plain window;
-* rows of hot groups are range-partitioned on ``(group, order)``, so one group
-  spreads over many tasks as consecutive chunks.  Each chunk gets its running sums
-  from a window over ``(chunk, group)``, and a small table of per-chunk totals
-  supplies what the group's earlier chunks add.
-
-The range bounds come from a sample, and two reads of a shuffled input may sample
-different rows, so the chunked rows are checkpointed to the shared checkpoint
-folder once: the chunk totals and the running sums read the same chunk numbers,
-and so does a retried task.  The chunk table holds at most ``partitions + hot
-groups`` rows, so it is broadcast with a proven size bound.
+A running sum over a whole group would send all of its rows to one task.  Here each
+group is cut into buckets that follow its order, such as months.  Sums run inside a
+bucket, and the totals of the group's earlier buckets are added.  The totals are a
+partially aggregated ``groupBy``, so they stay small, and the plan is the same for
+groups of every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.sources.store import checkpointed
-
-
-def _frame(w: Window, include_current: bool) -> Window:
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-
-
-def _by_window(
-    df: DataFrame, groups: list[str], order: Sequence[Column], values: Mapping[str, Column], include_current: bool
-) -> DataFrame:
-    frame = _frame(Window.partitionBy(*groups).orderBy(*order), include_current)
-    return df.select(
-        "*", *(F.coalesce(F.sum(v).over(frame), F.lit(0)).alias(name) for name, v in values.items())
-    )
-
-
-def _by_range(
-    df: DataFrame, groups: list[str], order: Sequence[Column], values: Mapping[str, Column], include_current: bool
-) -> DataFrame:
-    keep = df.columns
-    tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
-    ordering = [*(F.col(g).asc_nulls_first() for g in groups), *order]
-    staged = (
-        df.select("*", *(F.coalesce(v, F.lit(0)).alias(tmp[name]) for name, v in values.items()))
-        .repartitionByRange(*ordering)
-        .withColumn("_chunk", F.spark_partition_id())
-    )
-    staged = checkpointed(staged)
-    in_chunk = _frame(Window.partitionBy("_chunk", *groups).orderBy(*order), include_current)
-    within = staged.select(
-        "*", *(F.coalesce(F.sum(t).over(in_chunk), F.lit(0)).alias(f"_w{t}") for t in tmp.values())
-    )
-    totals = within.groupBy("_chunk", *groups).agg(*(F.sum(t).alias(f"_t{t}") for t in tmp.values()))
-    earlier = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("_chunk").alias("_c_chunk"),
-        *(F.col(g).alias(f"_c_{g}") for g in groups),
-        *(F.coalesce(F.sum(f"_t{t}").over(earlier), F.lit(0)).alias(f"_b{t}") for t in tmp.values()),
-    )
-    cond = F.col("_chunk") == F.col("_c_chunk")
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
-    joined = within.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(
-        *keep, *((F.col(f"_w{t}") + F.col(f"_b{t}")).alias(name) for name, t in tmp.items())
-    )
-
 
 def cumulative_sums(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column],
     values: Mapping[str, Column],
+    bucket: Column,
     include_current: bool = True,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``values`` entry: the sum of that expression over the
     group's rows up to this one in ``order`` (up to the one before, without
     ``include_current``).  Null values count as 0 and every sum is non-null.
 
-    ``order`` should be a total order within a group.  ``hot`` lists groups (by
-    some of the ``groups`` columns) that may be too large for one task; their rows
-    take the range-partitioned path.
+    ``order`` should be a total order within a group.  ``bucket`` must never fall along
+    ``order``; a null bucket comes first, as a null does in an ascending order.
     """
-    groups = list(groups)
-    if hot is None:
-        return _by_window(df, groups, order, values, include_current)
-    listed = F.broadcast(hot.select(*(F.col(k).alias(f"_h_{k}") for k in hot.columns)))
-    match = None
-    for k in hot.columns:
-        same = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
-        match = same if match is None else match & same
-    cold = _by_window(df.join(listed, match, "left_anti"), groups, order, values, include_current)
-    warm = _by_range(df.join(listed, match, "left_semi"), groups, order, values, include_current)
-    return cold.unionByName(warm.select(*cold.columns))
+    keys = [*groups, "_bucket"]
+    staged = df.withColumn("_bucket", bucket)
+    totals = staged.groupBy(*keys).agg(*(F.coalesce(F.sum(v), F.lit(0)).alias(f"_t_{name}") for name, v in values.items()))
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        *(F.col(k).alias(f"_k_{k}") for k in keys),
+        *(F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_b_{name}") for name in values),
+    )
+    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if include_current else -1
+    )
+    within = staged.select("*", *(F.coalesce(F.sum(v).over(frame), F.lit(0)).alias(f"_w_{name}") for name, v in values.items()))
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys))
+    return within.join(before, same).select(
+        *df.columns, *((F.col(f"_w_{name}") + F.col(f"_b_{name}")).alias(name) for name in values)
+    )

@@ -1,25 +1,8 @@
-"""Ranking within groups, safe against one group holding a large share of the rows.
+"""Ranking within groups.
 
-A plain ``row_number()`` window sends every row of a group to one task.  That is
-right for ordinary competitions (tens to thousands of teams) but would serialise a
-group holding, say, a third of all rows.  :func:`rank_within` therefore splits the
-input by group size:
-
-* groups known to be small use the plain window;
-* possibly large ("hot") groups are range-partitioned on ``(group, order)`` so that one group
-  spreads over many tasks.  Each task numbers its rows locally
-  (``monotonically_increasing_id`` is consecutive within a partition), and a small
-  table of per-partition chunk counts supplies the offset each chunk needs - the
-  number of rows of the same group in earlier partitions.
-
-Whether any group is hot is decided before the plan is built, from a cheap count
-over the input (:func:`large_groups`), so the common case pays for nothing.  The
-hot-group list holds at most ``rows / min_rows`` entries and the chunk table
-at most ``partitions + hot groups`` entries, so both are broadcast with a proven size
-bound.  Range bounds come from a sample, and two reads of a shuffled input may
-sample different rows, so the numbered rows are checkpointed to the shared
-checkpoint folder once: the chunk table and the numbering read the same chunk and
-sequence numbers, and so does a retried task.
+The rows that are ranked are teams: all matches have been added up before, with
+map-side combine.  A group's window therefore holds one short row per team, however
+many match records its competition has.
 """
 
 from __future__ import annotations
@@ -29,86 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.sources.store import checkpointed
-
-# Groups with more rows than this are ranked by the distributed range path.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def large_groups(source: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
-    """Groups of ``source`` with more than ``min_rows`` rows, or None when there are none.
-
-    A partially aggregated count over the key columns alone; the result holds at
-    most ``rows / min_rows`` groups, so it is safe to broadcast.
-    """
-    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    big = counts.where(F.col("_rows") > min_rows).select(*keys)
-    return None if big.isEmpty() else big
-
 
-def rank_within(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    name: str = "position",
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group by ``order``; no gaps, no shared places.
 
     ``order`` should be a total order within a group (end it with a unique column)
-    for the numbering to be deterministic.  ``hot`` lists the groups (by some of
-    the ``groups`` columns) that may be too large for one task, such as the result
-    of :func:`large_groups`; their rows are ranked by the range-partitioned path and
-    all other rows by a plain window.  Without ``hot`` every group uses the window.
+    for the numbering to be deterministic.
     """
-    groups = list(groups)
     window = Window.partitionBy(*groups).orderBy(*order)
-    if hot is None:
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-    listed = F.broadcast(hot.select(*(F.col(k).alias(f"_h_{k}") for k in hot.columns)))
-    listed_match = None
-    for k in hot.columns:
-        same = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
-        listed_match = same if listed_match is None else listed_match & same
-    cold = df.join(listed, listed_match, "left_anti")
-    cold = cold.withColumn(name, F.row_number().over(window).cast("long"))
-    warm = _rank_by_range(df.join(listed, listed_match, "left_semi"), groups, order, name)
-    return cold.unionByName(warm.select(*cold.columns))
-
-
-def _rank_by_range(df: DataFrame, groups: list[str], order: Sequence[Column], name: str) -> DataFrame:
-    staged = (
-        df.repartitionByRange(*(F.col(g).asc_nulls_first() for g in groups), *order)
-        .sortWithinPartitions(*(F.col(g).asc_nulls_first() for g in groups), *order)
-        .withColumn("_chunk", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    staged = checkpointed(staged)
-    chunks = staged.groupBy("_chunk", *groups).agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    earlier = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(
-        F.col("_chunk").alias("_c_chunk"),
-        *(F.col(g).alias(f"_c_{g}") for g in groups),
-        "_first",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
-    )
-    cond = F.col("_chunk") == F.col("_c_chunk")
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
-    joined = staged.join(F.broadcast(chunks), cond, "inner")
-    position = (F.col("_seq") - F.col("_first") + 1 + F.col("_before")).cast("long")
-    return joined.select(*df.columns, position.alias(name))
-
-
-def top_k_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, name: str = "rank"
-) -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered 1..k.
-
-    ``row_number() <= k`` plans as a ``WindowGroupLimit`` that also runs before the
-    shuffle, so each input partition sends at most ``k`` rows per group.
-    """
-    w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long")).where(F.col(name) <= k)
+    return df.withColumn(name, F.row_number().over(window).cast("long"))

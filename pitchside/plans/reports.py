@@ -24,7 +24,7 @@ from pitchside.operators.tallies import (
     team_points,
     team_totals,
 )
-from pitchside.plans.standings import hot_competitions, ladder
+from pitchside.plans.standings import ladder
 from pitchside.rules import COMPETITION, STANDINGS_COLUMNS
 
 MATCH_COLUMNS = ["match_id", "league", "season", "match_date", "home_team", "away_team",
@@ -157,33 +157,33 @@ def approx_goal_quantiles(matches: DataFrame, accuracy: int = 1000) -> DataFrame
     )
 
 
-def approx_distinct_teams(matches: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated number of distinct team names per league (HyperLogLog++ sketch)."""
+def approx_distinct_teams(matches: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated number of distinct team names per league (a HyperLogLog sketch of ``2 ** lg_size`` slots)."""
     names = matches.select("league", F.explode(F.array("home_team", "away_team")).alias("name"))
     return names.groupBy("league").agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("teams_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_size)).cast("double").alias("teams_estimate")
     )
 
 
-def _leaderboard(table: DataFrame, measure: str, hot: DataFrame | None) -> DataFrame:
+def _leaderboard(table: DataFrame, measure: str) -> DataFrame:
     order = [F.col(measure).desc_nulls_last(), F.col("team").asc_nulls_last()]
-    return rank_within(table.select(*TEAM, measure), COMPETITION, order, "rank", hot)
+    return rank_within(table.select(*TEAM, measure), COMPETITION, order, "rank")
 
 
 def team_leaderboard(matches: DataFrame) -> DataFrame:
     """Teams of each competition by total points, highest first."""
-    return _leaderboard(team_points(team_matches(matches)), "points", hot_competitions(matches))
+    return _leaderboard(team_points(team_matches(matches)), "points")
 
 
 def goals_leaderboard(matches: DataFrame) -> DataFrame:
     """Teams of each competition by goals scored, highest first."""
-    return _leaderboard(team_goals(team_matches(matches)), "goals_for", hot_competitions(matches))
+    return _leaderboard(team_goals(team_matches(matches)), "goals_for")
 
 
 def standings_order(matches: DataFrame) -> DataFrame:
     """Teams ranked within each competition by the tie-break ladder, on unrounded values."""
     rates = per_match_rates(team_matches(matches))
-    ranked = rank_within(rates, COMPETITION, ladder(), "position", hot_competitions(matches))
+    ranked = rank_within(rates, COMPETITION, ladder(), "position")
     return ranked.select(
         *TEAM, "position", "points_per_match", "points", "goals_for_per_match",
         "goals_against_per_match", "goals_for",
@@ -201,15 +201,12 @@ def _record_part(text: str, i: int) -> Column:
     return F.split(F.col(text), "-")[i].cast("long")
 
 
-def form_table(table: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Teams ranked by points won in their latest ten matches, then by table position.
-
-    ``hot`` lists competitions that may be too large to rank in one task.
-    """
+def form_table(table: DataFrame) -> DataFrame:
+    """Teams ranked by points won in their latest ten matches, then by table position."""
     pts = 3 * _record_part("recent_record", 0) + _record_part("recent_record", 2)
     staged = table.select(*TEAM, "recent_record", pts.alias("form_points"), "position")
     order = [F.col("form_points").desc_nulls_last(), F.col("position").asc()]
-    ranked = rank_within(staged, COMPETITION, order, "form_position", hot)
+    ranked = rank_within(staged, COMPETITION, order, "form_position")
     return ranked.select(*COMPETITION, "form_position", "team", "recent_record", "form_points", "position")
 
 
@@ -271,7 +268,7 @@ def venue_standings(matches: DataFrame, digits: int = 3) -> DataFrame:
         (F.col("goals_for").cast("double") / played).alias("goals_for_per_match"),
         (F.col("goals_against").cast("double") / played).alias("goals_against_per_match"),
     )
-    ranked = rank_within(rated, [*COMPETITION, "venue"], ladder(), "position", hot_competitions(matches))
+    ranked = rank_within(rated, [*COMPETITION, "venue"], ladder(), "position")
     return ranked.select(
         *COMPETITION, "venue", "position", "team",
         record_text("wins", "losses", "draws").alias("record"),

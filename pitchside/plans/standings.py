@@ -10,8 +10,7 @@ Plan shape for any set of competitions (one, or the whole archive):
   so no task receives more than n rows of one team from any input partition;
 * the two per-team results meet in a union and a regroup on the team key (a null
   team name is a team of its own and groups with itself);
-* ranking is a window per competition, with very large competitions ranked by a
-  range-partitioned path (:func:`pitchside.operators.ranking.rank_within`).
+* ranking is a window per competition over one row per team.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.dates import check_season_label, parse_cutoff
 from pitchside.functions.formatting import record_text, streak_text
 from pitchside.operators.form import team_form
-from pitchside.operators.ranking import HOT_GROUP_ROWS, large_groups, rank_within
+from pitchside.operators.ranking import rank_within
 from pitchside.operators.rates import RATE_COLUMNS, points_pct, rounded
 from pitchside.operators.sides import team_matches
 from pitchside.operators.tallies import total_columns
@@ -123,29 +122,14 @@ def format_table(ranked: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_
     return ranked.select(*out, *extra)
 
 
-def hot_competitions(matches: DataFrame) -> DataFrame | None:
-    """Competitions that might hold too many teams to rank in one task, or None.
-
-    A competition has at most two teams per match row, so only those with more
-    than half the hot-group size in rows can qualify.  The count reads the two key
-    columns only.
-    """
-    return large_groups(matches.select(*COMPETITION), COMPETITION, HOT_GROUP_ROWS // 2)
-
-
 def standings_table(
     sides: DataFrame,
     keys: Sequence[str] = COMPETITION,
     rules: Rules = DEFAULT_RULES,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Ranked standings of every group ``keys`` (a competition, or a competition and a date).
-
-    ``hot`` lists competitions that may be too large to rank in one task
-    (see :func:`hot_competitions`).
-    """
+    """Ranked standings of every group ``keys`` (a competition, or a competition and a date)."""
     metrics = qualifying(with_rates(team_metrics(sides, keys, rules), rules), rules)
-    ranked = rank_within(metrics, keys, ladder(), "position", hot)
+    ranked = rank_within(metrics, keys, ladder(), "position")
     return format_table(ranked, keys, rules)
 
 
@@ -172,9 +156,9 @@ def standings(
     """
     cutoff = parse_cutoff(as_of)
     scoped = select_competition(matches, season, league).where(F.col("match_date") <= F.lit(cutoff))
-    return standings_table(team_matches(scoped), COMPETITION, rules, hot_competitions(scoped))
+    return standings_table(team_matches(scoped), COMPETITION, rules)
 
 
 def standings_all_seasons(matches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The final table of every competition in the archive, over all its dated matches."""
-    return standings_table(team_matches(matches), COMPETITION, rules, hot_competitions(matches))
+    return standings_table(team_matches(matches), COMPETITION, rules)

@@ -157,6 +157,11 @@ def typed_archive(lines: DataFrame) -> DataFrame:
     return match_columns(current_records(lines))
 
 
+def complete_archive(lines: DataFrame) -> DataFrame:
+    """The typed archive without files whose header lacks a required field."""
+    return match_columns(current_records(lines).where(F.col("complete_header")))
+
+
 def incomplete_files(lines: DataFrame) -> DataFrame:
     """Deliveries whose header lacks one of the required match fields."""
     hdr = headers(lines)
@@ -196,7 +201,7 @@ def feed_layouts(lines: DataFrame) -> DataFrame:
     """The distinct header layouts, with how many files and deliveries use each."""
     hdr = lines.where(F.col("line_no") == 0)
     mark = F.col("line").startswith(BYTE_ORDER_MARK)
-    layout = F.trim(F.regexp_replace("line", "^" + BYTE_ORDER_MARK, ""))
+    layout = F.regexp_replace("line", rf"^{BYTE_ORDER_MARK}?\s+|^{BYTE_ORDER_MARK}|\s+$", "")
     return hdr.groupBy(layout.alias("layout")).agg(
         F.count_distinct("feed_path").alias("files"),
         F.count_distinct("delivery_id").alias("deliveries"),
@@ -260,8 +265,7 @@ def ingest_match_feed(lines: DataFrame, archive_root: str, quarantine_root: str,
     three (see :mod:`pitchside.sources.store`), so a rerun gives the same archive
     and a stopped run leaves the previous one current.
     """
-    recs = current_records(lines).where(F.col("complete_header"))
-    archive = match_columns(recs)
+    archive = complete_archive(lines)
     store.write_version(archive, archive_root)
     store.write_version(quarantine_feed_rows(lines), quarantine_root, partition_by=[])
     store.write_version(incomplete_files(lines), failed_root, partition_by=[])

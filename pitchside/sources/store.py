@@ -108,19 +108,38 @@ def read_current(spark: SparkSession, root: str, schema: StructType, fmt: str =
     return reader.load(folder).select(*schema.fieldNames())
 
 
-def standings_export(table: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
-    """Write a standings table partitioned by league and season, and read it back.
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", partition_by=PARTITIONS) -> None:
+    """Make ``df`` the one table that a plain read of ``root`` gives.
 
-    Season labels such as ``1999/00`` survive the round trip: Spark escapes the
-    slash in the folder name, and the read uses the table's own schema instead of
-    inferring partition types.
+    The new table is written to a folder that readers skip, since its name starts with an
+    underscore.  Only when it is complete does it take the place of the earlier one, which
+    is kept under such a name too.
     """
-    write_version(table, root, fmt)
-    return read_current(table.sparkSession, root, table.schema, fmt)
+    if fmt not in ("parquet", "csv"):
+        raise ValueError("format must be 'parquet' or 'csv'")
+    spark, stamp = df.sparkSession, new_run_id()
+    writer = df.write.format(fmt).partitionBy(*partition_by)
+    if fmt == "csv":
+        writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.save(f"{root}/_new-{stamp}")
+    fs, current = _fs(spark, f"{root}/current")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(current) and not fs.rename(current, path(f"{root}/_replaced-{stamp}")):
+        raise OSError(f"cannot put the earlier table of {root} aside")
+    if not fs.rename(path(f"{root}/_new-{stamp}"), current):
+        raise OSError(f"cannot publish the new table of {root}")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def standings_export(table: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write a standings table partitioned by league and season, and read it back.
+
+    A rerun replaces the earlier table.  Season labels such as ``1999/00`` survive the
+    round trip: Spark escapes the slash in the folder name, and the read uses the table's
+    own schema instead of inferring partition types.
+    """
+    replace_table(table, root, fmt)
+    reader = table.sparkSession.read.format(fmt).schema(table.schema)
+    return reader.options(header=True).load(root).select(*table.columns)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

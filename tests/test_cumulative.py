@@ -1,4 +1,4 @@
-"""Running sums of hot groups, spread over many tasks, equal the plain window."""
+"""Running sums over many buckets of one group equal plain Python."""
 
 import datetime as dt
 import random
@@ -6,37 +6,27 @@ import random
 from pyspark.sql import functions as F
 
 from pitchside.operators.cumulative import cumulative_sums
-from pitchside.operators.ranking import large_groups
 
 
 def _rows():
-    # Made-up rows: group "big" holds most of them, one null group key and null values.
+    # Made-up rows: group "big" holds most of them, one null group key, null days and null values.
     rnd = random.Random(7)
     out = []
     for i in range(3000):
         g = "big" if i % 10 else rnd.choice(["a", "b", None])
         day = None if i % 97 == 0 else dt.date(2000, 1, 1) + dt.timedelta(days=rnd.randrange(400))
-        value = None if i % 13 == 0 else rnd.randrange(-5, 20)
-        out.append((g, day, i, value))
+        out.append((g, day, i, None if i % 13 == 0 else rnd.randrange(-5, 20)))
     return out
 
 
-def test_hot_groups_match_the_window(spark):
-    df = spark.createDataFrame(_rows(), "g string, day date, id int, v int")
-    order = [F.col("day"), F.col("id")]
-    values = {"total": F.col("v"), "count": F.lit(1), "nulls": F.col("v").isNull().cast("int")}
-    hot = large_groups(df.select("g"), ["g"], 1000)
-    assert hot is not None and [r.g for r in hot.collect()] == ["big"]
+def test_sums_over_buckets_match_plain_python(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, day date, id int, v int")
     for include_current in (True, False):
-        plain = cumulative_sums(df, ["g"], order, values, include_current)
-        spread = cumulative_sums(df, ["g"], order, values, include_current, hot=hot)
-        assert spread.columns == plain.columns
-        assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-
-
-def test_window_sums_by_hand(spark):
-    rows = [("x", 1, 5), ("x", 2, None), ("x", 3, 2), ("y", 1, None)]
-    df = spark.createDataFrame(rows, "g string, id int, v int")
-    hot = spark.createDataFrame([("x",)], "g string")
-    got = cumulative_sums(df, ["g"], [F.col("id")], {"s": F.col("v")}, include_current=False, hot=hot)
-    assert sorted((r.g, r.id, r.s) for r in got.collect()) == [("x", 1, 0), ("x", 2, 5), ("x", 3, 5), ("y", 1, 0)]
+        got = cumulative_sums(df, ["g"], [F.col("day"), F.col("id")], {"total": F.col("v"), "count": F.lit(1)}, F.trunc("day", "month"), include_current)
+        wanted, sums = {}, {}
+        for g, day, i, v in sorted(rows, key=lambda r: (r[1] is not None, r[1] or dt.date.min, r[2])):
+            total, count = sums.get(g, (0, 0))
+            sums[g] = total + (v or 0), count + 1
+            wanted[i] = sums[g] if include_current else (total, count)
+        assert {r.id: (r.total, r["count"]) for r in got.collect()} == wanted

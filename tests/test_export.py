@@ -19,11 +19,16 @@ def test_round_trip(spark, data_dir, tmp_path, fmt):
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in table.schema]
     assert _same(back, table)
     assert back.where("season like '%/%'").count() == table.count()
-    # A second export becomes the current one; the first stays on disk untouched.
+    # A second export replaces the first for a plain read of the folder.
     smaller = table.where("position = 1")
     again = store.standings_export(smaller, root, fmt)
     assert _same(again, smaller)
-    assert len(store.completed_runs(spark, root)) == 2
+    assert spark.read.format(fmt).option("header", True).load(root).count() == smaller.count()
+
+
+def test_outer_spaces_survive_csv(spark, tmp_path):
+    table = spark.createDataFrame([("L", "2018/19", " Foo "), ("L", "2018/19", "Foo")], "league string, season string, team string")
+    assert _same(store.standings_export(table, str(tmp_path / "csv"), "csv"), table)
 
 
 def test_unknown_format_is_rejected(spark, data_dir, tmp_path):

@@ -12,6 +12,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from pitchside.functions.csv import split_fields
 from pitchside.sources import feed, store
 
 LINES_SCHEMA = "delivery_id bigint, feed_path string, received_at timestamp, line_no int, line string"
@@ -213,3 +216,11 @@ def test_ingest_writes_complete_files_and_reruns_the_same(spark, lines, tmp_path
     second = feed.ingest_match_feed(lines, *roots)
     assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
     assert len(store.completed_runs(spark, roots[0])) == 2
+
+
+def test_an_empty_first_field_keeps_its_place(spark):
+    # Made-up lines; one has a quoted field with a comma.
+    text = [(1, ",OL1,Home,Away,H"), (2, ',"a, ""b""",,x'), (3, ",,"), (4, "one")]
+    df = spark.createDataFrame(text, "id int, line string")
+    got = {r.id: r.f for r in df.select("id", split_fields(F.col("line")).alias("f")).collect()}
+    assert got == {1: ["", "OL1", "Home", "Away", "H"], 2: ["", '"a, ""b"""', "", "x"], 3: ["", "", ""], 4: ["one"]}

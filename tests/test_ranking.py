@@ -1,38 +1,24 @@
-"""The range-partitioned ranking path numbers rows exactly like a plain window."""
+"""Ranking within groups against plain Python, ladder ties included."""
 
 from pyspark.sql import functions as F
 
-from pitchside.operators.ranking import large_groups, rank_within
+from pitchside.operators.ranking import rank_within
+from pitchside.plans.standings import ladder
 
 
-def test_hot_path_equals_window(spark):
-    rows = [(g, i % 7, i) for g in ("a", "b", None) for i in range(300)] + [("c", 1, 1)]
-    df = spark.createDataFrame(rows, "g string, score int, id int").repartition(5)
-    order = [F.col("score").desc(), F.col("id").asc()]
-    plain = rank_within(df, ["g"], order, "pos")
-    hot = large_groups(df, ["g"], 100)
-    assert sorted(r.g or "" for r in hot.collect()) == ["", "a", "b"]
-    split = rank_within(df, ["g"], order, "pos", hot)
-    assert split.count() == len(rows)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+def test_positions_have_no_gaps(spark):
+    rows = [(g, i % 7, i) for g in ("a", "b", None) for i in range(300)]
+    ranked = rank_within(spark.createDataFrame(rows, "g string, score int, id int"), ["g"], [F.col("score").desc(), F.col("id")], "pos").collect()
+    for g in ("a", "b", None):
+        wanted = sorted(((s, i) for h, s, i in rows if h == g), key=lambda x: (-x[0], x[1]))
+        assert [(r.score, r.id) for r in sorted((r for r in ranked if r.g == g), key=lambda r: r.pos)] == wanted
 
 
-def test_no_large_groups_gives_none(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "g string, v int")
-    assert large_groups(df, ["g"], 5) is None
-
-
-def test_hot_path_on_shuffled_input_equals_window(spark):
-    # Enough shuffled rows that the range bounds come from a sample, not from every row.
-    df = (
-        spark.range(20000)
-        .select(F.when(F.col("id") % 5 == 0, None).otherwise((F.col("id") % 3).cast("string")).alias("g"),
-                (F.col("id") * 7919 % 1000).alias("score"), "id")
-        .repartition(7)
-    )
-    order = [F.col("score").desc(), F.col("id").asc()]
-    hot = large_groups(df, ["g"], 1000)
-    split = rank_within(df, ["g"], order, "pos", hot)
-    plain = rank_within(df, ["g"], order, "pos")
-    assert split.count() == 20000
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+def test_ladder_breaks_ties_in_order(spark):
+    # Made-up teams; each pair is level on all earlier measures.
+    rows = [("first", 2.0, 4, 1.0, 1.0, 5), ("more_points", 1.0, 9, 1.0, 1.0, 5), ("scores_more", 1.0, 6, 2.0, 1.0, 5),
+            ("allows_less", 1.0, 6, 1.0, 0.5, 5), ("more_goals", 1.0, 6, 1.0, 1.0, 6), ("name_a", 1.0, 6, 1.0, 1.0, 5), ("name_b", 1.0, 6, 1.0, 1.0, 5)]
+    schema = "team string, points_per_match double, points int, goals_for_per_match double, goals_against_per_match double, goals_for int"
+    df = spark.createDataFrame(rows[::-1], schema)
+    ranked = rank_within(df.withColumn("g", F.lit(1)), ["g"], ladder())
+    assert [r.team for r in ranked.orderBy("position").collect()] == [r[0] for r in rows]

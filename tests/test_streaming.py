@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pitchside.operators.sides import team_matches
 from pitchside.plans.standings import standings_table
 from pitchside.rules import COMPETITION
+from pitchside.sources import feed
 from pitchside.streaming import live
 
 UPDATES_SCHEMA = (
@@ -118,3 +119,23 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert _same(again, first)
     batches = [p for p in (tmp_path / "finals" / "finals").iterdir() if p.name.startswith("batch=")]
     assert all(len([a for a in b.iterdir() if a.name.startswith("attempt=")]) == 1 for b in batches)
+
+
+def test_streamed_feed_equals_batch_ingest(spark, tmp_path):
+    # Made-up deliveries: one split over two files, a newer one without records, and one without a result column.
+    header = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR"
+    t = [dt.datetime(2020, 1, d) for d in (1, 2, 3)]
+    a, b, c = (f"archive/1920/{x}.csv" for x in "ABC")
+    files = [
+        [(1, a, t[0], 0, header), (1, a, t[0], 1, "01/01/2020,X,Y,1,0,H"), (2, b, t[0], 0, header), (2, b, t[0], 1, "01/01/2020,P,Q,1,0,H")],
+        [(1, a, t[0], 2, "02/01/2020,Y,X,0,0,D"), (3, b, t[1], 0, header), (4, c, t[1], 0, "Date,HomeTeam,AwayTeam,FTHG,FTAG")],
+        [(4, c, t[1], 1, "01/01/2020,V,W,1,0"), (1, a, t[0], 3, "bad,X,Y,1,0,H")],
+    ]
+    schema = "delivery_id long, feed_path string, received_at timestamp, line_no int, line string"
+    source, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    for rows in files:  # one run per landing file, so each run resumes the last one
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        got = live.streaming_feed_ingest(spark, source, folder, files_per_batch=1)
+    everything = spark.createDataFrame([r for rows in files for r in rows], schema)
+    assert _same(got, feed.complete_archive(everything)) and got.count() == 3
+    assert _same(live.current_quarantine(spark, source, folder), feed.quarantine_feed_rows(everything))

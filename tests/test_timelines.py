@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.sides import team_matches
@@ -82,34 +83,36 @@ def test_running_totals_brute_force(spark, data_dir):
     assert got_rows == sorted(want, key=repr)
 
 
-def test_running_totals_spreads_a_heavily_copied_match(spark):
-    from pyspark.sql import Window
-
-    # Made-up archive: the first match is stored 10,000 times, more than one expansion chunk.
-    first = (1, "L", "2000/01", dt.date(2000, 8, 1), "A", "B", 2, 1, "H")
-    rows = [first] * 10_000 + [(2, "L", "2000/01", dt.date(2000, 8, 8), "B", "A", 0, 0, "D")] * 2
-    rows.append((3, "L", "2000/01", dt.date(2000, 8, 15), "A", "C", None, 3, "A"))
-    sides = team_matches(make_results(spark, rows))
-    got = running_totals(sides)
+def _plain_totals(sides):
+    """Running totals by one window over each team's rows."""
     numbered = sides.withColumn("_r", F.monotonically_increasing_id())
     w = Window.partitionBy("league", "season", "team").orderBy(
         "match_date", "match_id", "venue", "_r"
     ).rowsBetween(Window.unboundedPreceding, 0)
-    want = numbered.select(
+    return numbered.select(
         "league", "season", "team", "match_id", "match_date",
         F.count(F.lit(1)).over(w).cast("long").alias("played"),
-        *(F.sum((F.col("outcome") == c).cast("int")).over(w).cast("long").alias(n)
+        *(F.when(F.count_if(F.col("result").isNull()).over(w) == 0, F.coalesce(F.count_if(F.col("outcome") == c).over(w), F.lit(0))).alias(n)
           for n, c in (("wins", "W"), ("losses", "L"), ("draws", "D"))),
         *(F.when(F.count_if(F.col(v).isNull()).over(w) == 0, F.sum(v).over(w)).cast("long").alias(v)
           for v in ("points", "goals_for", "goals_against")),
     )
+
+
+def test_running_totals_spreads_a_heavily_copied_match(spark):
+    # Made-up archive: the first match is stored 10,000 times, more than one expansion chunk.
+    first = (1, "L", "2000/01", dt.date(2000, 8, 1), "A", "B", 2, 1, "H")
+    rows = [first] * 10_000 + [(2, "L", "2000/01", dt.date(2000, 8, 8), "B", "A", 0, 0, "D")] * 2
+    rows.append((3, "L", "2000/01", dt.date(2000, 8, 15), "A", "C", None, 3, "A"))
+    sides = team_matches(make_results(spark, rows))
+    got, want = running_totals(sides), _plain_totals(sides)
     assert got.count() == 2 * len(rows)
     assert _same(got, want)
 
 
-def test_running_totals_hot_teams_match_the_window(spark, data_dir):
+def test_running_totals_match_one_window(spark, data_dir):
     sides = team_matches(spark.read.parquet(f"{data_dir}/odd/results.parquet"))
-    assert _same(running_totals(sides, hot_team_rows=3), running_totals(sides))
+    assert _same(running_totals(sides), _plain_totals(sides))
 
 
 def test_running_totals_spread_one_team_over_many_tasks(spark):
@@ -123,4 +126,4 @@ def test_running_totals_spread_one_team_over_many_tasks(spark):
         if i % 40 == 0:
             rows.append(rows[-1])
     sides = team_matches(make_results(spark, rows))
-    assert _same(running_totals(sides, hot_team_rows=100), running_totals(sides))
+    assert _same(running_totals(sides), _plain_totals(sides))
