@@ -30,11 +30,12 @@ from pitchside.llm.words import slices
 
 #: Ids in a block, and in a shard (a document longer than that has a shard of its own).
 BLOCK_IDS = 16_384
-SHARD_IDS = 4_194_304
+SHARD_IDS = 2_097_152
 #: Id that ends every document.
 END_ID = 2
 
 _SLOTS = 1 << 14
+_ROW = 64  # ids that a search looks at together
 _U = np.uint64
 _SAME_TOP, _SMALL, _SHIFT, _TOP = _U(1 << 48), _U(1 << 32), _U(16), _U(48)
 
@@ -51,12 +52,15 @@ class _Model:
         self.vocabulary = vocabulary
         self.seen = np.zeros((longest, lanes), np.int64)
         self.lane = np.arange(lanes)
-        self.rows = self.lane * (vocabulary + 1)
+        width = -(-(vocabulary + 1) // _ROW) * _ROW
+        self.rows = self.lane * width
         self.next_one, self.next_two = np.zeros(lanes * _SLOTS, np.int64), np.zeros(lanes * _SLOTS, np.int64)
         self.one = self.two = self.lane * _SLOTS
         self.hits_one, self.hits_two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        #: Where each id's share starts, for all lanes in one rising sequence.
-        self.below = (self.lane[:, None] * (1 << 32) + np.arange(vocabulary + 1)).ravel()
+        #: Where each id's share starts, for all lanes in one rising sequence; and every 64th of these.
+        self.below = np.arange(width) + (self.lane[:, None] << 32)
+        self.below[:, vocabulary + 1:] = (self.lane[:, None] << 32) + 0xFFFFFFFF
+        self.every = self.below[:, ::_ROW].ravel()
         self.at, self.learn_at = 0, 64
         self._weigh(vocabulary)
 
@@ -68,11 +72,11 @@ class _Model:
 
     def predict(self) -> None:
         if self.at == self.learn_at:
-            counts = np.bincount((self.seen[:self.at] + self.lane * self.vocabulary).ravel(), minlength=len(self.lane) * self.vocabulary)
-            below = self.below.reshape(len(self.lane), -1)
-            np.cumsum(counts.reshape(len(self.lane), -1) * 32 + 1, axis=1, out=below[:, 1:])
-            self._weigh(below[:, -1].copy())
-            below[:, 1:] += below[:, :1]
+            for lane, row in enumerate(self.below):
+                counts = np.bincount(self.seen[:self.at, lane], minlength=self.vocabulary)
+                row[1:self.vocabulary + 1] = np.cumsum(counts * 32 + 1) + row[0]
+            self.every = self.below[:, ::_ROW].ravel()
+            self._weigh(self.below[:, self.vocabulary] & 0xFFFFFFFF)
             self.learn_at *= 4
         self.guess_one, self.guess_two = self.next_one.take(self.one), self.next_two.take(self.two)
 
@@ -96,7 +100,9 @@ class _Model:
                               (np.where(swap, self.guess_one, self.guess_two), np.where(swap, self.weight_one, self.weight_two))):
             last = (self.below.take(self.rows + guess + 1) - 1) - (self.lane << 32)
             point = np.where(point > last, np.maximum(point - weight, last), point)
-        return np.searchsorted(self.below, point + (self.lane << 32), "right") - 1 - self.rows
+        point = point + (self.lane << 32)
+        row = np.searchsorted(self.every, point, "right") - 1
+        return row * _ROW - self.rows + (self.below.reshape(-1, _ROW)[row] <= point[:, None]).sum(1) - 1
 
     def update(self, ids: np.ndarray) -> None:
         self.hits_one += self.hit_one
@@ -220,7 +226,7 @@ class Encoder:
     with runs of white space, and other kinds of tokenizers, are tokenized in one go.
     """
 
-    MOST_PIECES = 1_000_000
+    MOST_PIECES = 300_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
