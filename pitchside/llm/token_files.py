@@ -50,11 +50,11 @@ class _Model:
 
     def __init__(self, lanes: int, longest: int, vocabulary: int):
         self.vocabulary = vocabulary
-        self.seen = np.zeros((longest, lanes), np.int64)
+        self.seen = np.zeros((longest, lanes), np.int32)
         self.lane = np.arange(lanes)
         width = -(-(vocabulary + 1) // _ROW) * _ROW
         self.rows = self.lane * width
-        self.next_one, self.next_two = np.zeros(lanes * _SLOTS, np.int64), np.zeros(lanes * _SLOTS, np.int64)
+        self.next_one, self.next_two = np.zeros(lanes * _SLOTS, np.int32), np.zeros(lanes * _SLOTS, np.int32)
         self.one = self.two = self.lane * _SLOTS
         self.hits_one, self.hits_two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         #: Where each id's share starts, for all lanes in one rising sequence; and every 64th of these.
@@ -109,7 +109,7 @@ class _Model:
         self.hits_two += self.hit_two
         self.next_one[self.one] = ids
         self.next_two[self.two] = ids
-        before = self.seen[self.at - 1] if self.at else 0
+        before = self.seen[self.at - 1].astype(np.int64) if self.at else 0
         self.seen[self.at] = ids
         self.one = (ids * 40503 >> 2) % _SLOTS + self.lane * _SLOTS
         self.two = ((before * 7919 + ids) * 2654435761 >> 12) % _SLOTS + self.lane * _SLOTS
@@ -138,7 +138,7 @@ def encode(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> byte
     if not lanes:
         return b""
     longest = min(len(ids), block_ids)
-    grid = np.zeros(lanes * longest, np.int64)  # the last block is filled up with zeros, which readers skip
+    grid = np.zeros(lanes * longest, np.int32)  # the last block is filled up with zeros, which readers skip
     grid[:len(ids)] = ids
     grid = grid.reshape(lanes, longest).T.copy()
     model = _Model(lanes, longest, vocabulary)
@@ -150,6 +150,7 @@ def encode(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> byte
         used[moved] += 1
 
     for row in grid:
+        row = row.astype(np.int64)
         model.predict()
         start, size = model.span(row)
         span //= model.total
@@ -179,7 +180,7 @@ def decode(data: bytes, vocabulary: int) -> np.ndarray:
         words.append(np.frombuffer(payload, "<u2"))
         at += 12 + length
     if not sizes:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int32)
     lanes = len(sizes)
     stream = np.zeros((lanes, max(map(len, words)) + 4), _U)
     for lane, own in enumerate(words):
@@ -226,7 +227,8 @@ class Encoder:
     with runs of white space, and other kinds of tokenizers, are tokenized in one go.
     """
 
-    MOST_PIECES = 300_000
+    #: Pieces that are remembered, and pieces that the tokenizer gets at once.
+    MOST_PIECES, AT_ONCE = 200_000, 5_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -255,13 +257,13 @@ class Encoder:
                 own = [self.pieces["\0" + text]]
             numbers.append(np.array(own, np.int64))
             counts.append(len(own))
-        if self.pieces.pending:
-            new = self.tokenizer.encode_batch_fast([p[1:] if p[:1] == "\0" else " " + p for p in self.pieces.pending], add_special_tokens=False)
-            own = [x.ids for x in new]
+        for at in range(0, len(self.pieces.pending), self.AT_ONCE):
+            new = [p[1:] if p[:1] == "\0" else " " + p for p in self.pieces.pending[at:at + self.AT_ONCE]]
+            own = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             lengths = np.fromiter(map(len, own), np.int64, len(own))
             self.ids.append(np.fromiter((i for x in own for i in x), np.int32, int(lengths.sum())))
             self.ends.append(self.ends[-1][-1] + np.cumsum(lengths))
-            self.pieces.pending = []
+        self.pieces.pending = []
         ids, ends = np.concatenate(self.ids), np.concatenate(self.ends)
         self.ids, self.ends = [ids], [ends]
         numbers, counts = np.concatenate(numbers), np.array(counts)
@@ -289,7 +291,7 @@ def _write(tokenizer_json: str, vocabulary: int):
                  pa.array([np.concatenate(lengths).tolist()], pa.list_(pa.int64())), pa.array([len(ids)]), pa.array([encode(ids, vocabulary)], pa.binary())],
                 ["part", "shard", "id", "lengths", "n_ids", "payload"])
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             flat, counts = encoder([x or "" for x in batch.column("text").to_pylist()])
             if waiting and sum(map(len, waiting)) + len(flat) + len(counts) > SHARD_IDS:
                 yield shard()
