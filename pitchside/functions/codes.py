@@ -63,8 +63,3 @@ def score_result(home_goals: str | Column, away_goals: str | Column) -> Column:
     """The result code a score implies; null when either goal count is missing."""
     h, a = _col(home_goals), _col(away_goals)
     return F.when(h > a, F.lit(HOME_WIN)).when(h == a, F.lit(DRAW)).when(h < a, F.lit(AWAY_WIN))
-
-
-def is_known(result: str | Column) -> Column:
-    """True for the three exact result codes (null-safe: false for null)."""
-    return F.coalesce(_col(result).isin(*RESULT_CODES), F.lit(False))

@@ -110,9 +110,3 @@ def season_label_from_code(code: str | Column) -> Column:
         c.rlike("^[0-9]{4}$"),
         F.concat(F.format_string("%04d", year), F.lit("/"), F.substring(c, 3, 2)),
     )
-
-
-def season_start_year(season: str | Column) -> Column:
-    """First year of a season label as an int; null when the label is malformed."""
-    s = F.col(season) if isinstance(season, str) else season
-    return F.when(s.rlike(r"^[0-9]{4}/[0-9]{2}$"), F.substring(s, 1, 4).cast("int"))

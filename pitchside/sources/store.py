@@ -42,18 +42,6 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Rows whose values depend on how they were shuffled (a partition number, say)
-    keep those values for every later reader and every retried task.
-    """
-    spark = df.sparkSession
-    folder = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
 
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
