@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_cutoff, season_code
 from pitchside.operators import form, rates, sides, tallies
-from pitchside.plans import reports, timelines
+from pitchside.plans import clean, history, refresh, reports, timelines
 from pitchside.plans import standings as plan
-from pitchside.rules import CONVENTIONAL_RULES
+from pitchside.rules import CONVENTIONAL_RULES, GOAL_DIFFERENCE_RULES
 from pitchside.sources import feed, store
 from pitchside.sources.archive import FEED_LINES, RESULT_UPDATES, read_cutoffs, read_results, read_table, table_path
 from pitchside.streaming import live
@@ -31,6 +31,9 @@ FLAGSHIP_CUTOFF = "01/15/1994"
 AS_OF_CUTOFF = _dt.date(2000, 6, 30)
 SELECTED_SEASON = "1999/00"
 
+# The last run that the standings_refresh job assumes.
+REFRESHED_SINCE = _dt.datetime(2019, 1, 1, tzinfo=_dt.timezone.utc)
+
 
 def _sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.team_matches(read_results(spark, tables_dir))
@@ -210,6 +213,16 @@ def standings_conventional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.standings_all_seasons(read_results(spark, tables_dir), CONVENTIONAL_RULES)
 
 
+def standings_goal_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.standings_all_seasons(read_results(spark, tables_dir), GOAL_DIFFERENCE_RULES)
+
+
+def standings_refresh(spark: SparkSession, tables_dir: str, since: _dt.datetime = REFRESHED_SINCE, folder: str | None = None) -> DataFrame:
+    """Bring the tables stored in ``folder`` (by default a new one) up to date; return the changed lines."""
+    folder = folder or store.fresh_folder(spark, "standings_refresh")
+    return refresh.standings_refresh(read_results(spark, tables_dir), since, folder)
+
+
 def standings_at_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.standings_at_dates(read_results(spark, tables_dir), read_cutoffs(spark, tables_dir))
 
@@ -257,12 +270,50 @@ def standings_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.standings_export(standings_all_seasons(spark, tables_dir), root)
 
 
+# --- the clean archive -----------------------------------------------------------------
+
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.clean_matches(read_results(spark, tables_dir))
+
+
+def clean_match_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one trusted row per played fixture, and the unusable rows apart; return the archive."""
+    root = store.work_dir(spark)
+    return clean.write_clean_archive(read_results(spark, tables_dir), f"{root}/clean_archive", f"{root}/unusable_matches")
+
+
+def relegation_zone(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return history.relegation_zone(_clean(spark, tables_dir), k)
+
+
+def streak_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.streak_records(_clean(spark, tables_dir))
+
+
+def match_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.match_previews(_clean(spark, tables_dir))
+
+
+def title_decided(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each title was decided, in all seasons before the archive's latest."""
+    latest = read_results(spark, tables_dir).select(F.max("season")).scalar()
+    return history.title_decided(_clean(spark, tables_dir).where(F.col("season") < latest))
+
+
+def head_to_head_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.head_to_head_record(read_results(spark, tables_dir))
+
+
 # --- raw deliveries -----------------------------------------------------------------
 
 def feed_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_layouts(_lines(spark, tables_dir))
 
 
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_delivery_lag(_lines(spark, tables_dir))
+
+
 def match_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.match_csv_scan(_lines(spark, tables_dir)).select(*feed.SCAN_COLUMNS)
 

@@ -40,19 +40,18 @@ _FORM_COLUMNS = [
 ]
 
 
-def ladder(prefix: str = "") -> list[Column]:
+def ladder(rules: Rules = DEFAULT_RULES) -> list[Column]:
     """The tie-break ladder, nulls last on every key, team names in binary order."""
-
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
+    team = F.col("team").asc_nulls_last()
+    if rules.rank_by == "goal_difference":
+        return [*(F.col(c).desc_nulls_last() for c in ("points", "goal_difference", "goals_for")), team]
     return [
-        c("points_per_match").desc_nulls_last(),
-        c("points").desc_nulls_last(),
-        c("goals_for_per_match").desc_nulls_last(),
-        c("goals_against_per_match").asc_nulls_last(),
-        c("goals_for").desc_nulls_last(),
-        c("team").asc_nulls_last(),
+        F.col("points_per_match").desc_nulls_last(),
+        F.col("points").desc_nulls_last(),
+        F.col("goals_for_per_match").desc_nulls_last(),
+        F.col("goals_against_per_match").asc_nulls_last(),
+        F.col("goals_for").desc_nulls_last(),
+        team,
     ]
 
 
@@ -79,7 +78,7 @@ def team_metrics(sides: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_R
 
 
 def with_rates(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the four unrounded rates."""
+    """Add the four unrounded rates and the goal difference."""
     played = F.col("played")
     return metrics.select(
         "*",
@@ -87,6 +86,7 @@ def with_rates(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         points_pct(rules).alias("points_pct"),
         (F.col("goals_for").cast("double") / played).alias("goals_for_per_match"),
         (F.col("goals_against").cast("double") / played).alias("goals_against_per_match"),
+        (F.col("goals_for") - F.col("goals_against")).cast("long").alias("goal_difference"),
     )
 
 
@@ -101,6 +101,8 @@ def format_table(ranked: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_
     """The standings columns from ranked metrics: records as text, rates rounded."""
     keys = list(keys)
     extra = [k for k in keys if k not in COMPETITION]
+    if rules.rank_by == "goal_difference":
+        extra.append("goal_difference")
     out = []
     for name in STANDINGS_COLUMNS:
         if name == "record":
@@ -129,7 +131,7 @@ def standings_table(
 ) -> DataFrame:
     """Ranked standings of every group ``keys`` (a competition, or a competition and a date)."""
     metrics = qualifying(with_rates(team_metrics(sides, keys, rules), rules), rules)
-    ranked = rank_within(metrics, keys, ladder(), "position")
+    ranked = rank_within(metrics, keys, ladder(rules), "position")
     return format_table(ranked, keys, rules)
 
 

@@ -51,6 +51,9 @@ class Rules:
     * ``recent_n=10``: the form column covers the latest ten matches.
     * ``digits=3``: the four rates are rounded half-to-even to three places, after
       ranking.
+    * ``rank_by="points_per_match"``: teams are ranked by points per match first.
+      ``"goal_difference"`` ranks by points, then goal difference, then goals scored, and
+      adds a ``goal_difference`` column.
     """
 
     pct_formula: str = "product"
@@ -58,10 +61,13 @@ class Rules:
     streak_cap: int | None = 15
     recent_n: int = 10
     digits: int = 3
+    rank_by: str = "points_per_match"
 
     def __post_init__(self) -> None:
         if self.pct_formula not in ("product", "share"):
             raise ValueError(f"pct_formula must be 'product' or 'share', not {self.pct_formula!r}")
+        if self.rank_by not in ("points_per_match", "goal_difference"):
+            raise ValueError(f"rank_by must be 'points_per_match' or 'goal_difference', not {self.rank_by!r}")
         if self.streak_cap is not None and self.streak_cap < 1:
             raise ValueError("streak_cap must be a positive number or None")
         if self.recent_n < 1:
@@ -72,3 +78,6 @@ DEFAULT_RULES = Rules()
 
 # The conventional rules: a true points share, every team that has played, no cap.
 CONVENTIONAL_RULES = Rules(pct_formula="share", require_both_venues=False, streak_cap=None)
+
+# The ladder of most leagues: points, goal difference, goals scored.
+GOAL_DIFFERENCE_RULES = Rules(rank_by="goal_difference")

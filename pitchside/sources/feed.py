@@ -72,7 +72,7 @@ def _position(name: str) -> str:
 def match_csv_scan(lines: DataFrame) -> DataFrame:
     """Every data line of every delivery, bound by its own header into text-level fields."""
     data = lines.where(F.col("line_no") >= 1).select(
-        "delivery_id", "feed_path", "line_no", "line", split_fields(F.col("line")).alias("_f")
+        "delivery_id", "feed_path", "received_at", "line_no", "line", split_fields(F.col("line")).alias("_f")
     )
     names = F.col("names")
     hdr = headers(lines).select(
@@ -99,6 +99,7 @@ def match_csv_scan(lines: DataFrame) -> DataFrame:
         field("FTR").alias("result"),
         "line",
         "complete_header",
+        "received_at",
     )
 
 
@@ -256,6 +257,27 @@ def merge_feed_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_delivery_lag(lines: DataFrame) -> DataFrame:
+    """Hours from each match date (00:00 UTC) to the delivery that first carried the result, by path.
+
+    Later deliveries and corrections change nothing.  If the first delivery repeats a match,
+    its last line counts.  A path without any result has 0 matches and null lags.
+    """
+    scan = match_csv_scan(lines).withColumn("match_date", day_first_date("date_text"))
+    carried = scan.where(
+        F.col("home_team").isNotNull() & F.col("away_team").isNotNull() & F.col("match_date").isNotNull()
+        & F.col("result").isin(*codes.RESULT_CODES)
+    )
+    first = F.min(F.struct("received_at", "delivery_id", (-F.col("line_no")).alias("line"), "match_date"))
+    matches = carried.groupBy("feed_path", "home_team", "away_team").agg(first.alias("first"))
+    seconds = F.unix_micros("first.received_at") / 1e6 - F.unix_date("first.match_date").cast("long") * 86400
+    lags = matches.select("feed_path", (seconds / 3600).alias("lag"))
+    paths = lines.select("feed_path", F.lit(None).cast("double").alias("lag")).distinct()
+    return lags.unionByName(paths).groupBy("feed_path").agg(
+        F.count("lag").alias("matches"), F.avg("lag").alias("avg_lag_hours"), F.max("lag").alias("max_lag_hours")
+    )
+
+
 def ingest_match_feed(lines: DataFrame, archive_root: str, quarantine_root: str, failed_root: str) -> DataFrame:
     """Write the typed archive of the current deliveries, partitioned by league and season.
 

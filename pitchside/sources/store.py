@@ -15,7 +15,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 PARTITIONS = ["league", "season"]
 
@@ -72,12 +73,17 @@ def completed_runs(spark: SparkSession, root: str) -> list[str]:
     return sorted(runs)
 
 
+def _by_partition(df: DataFrame, partition_by) -> DataFrame:
+    """Rows of one partition together, so that each folder gets few files; large ones are split."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by=PARTITIONS) -> str:
     """Write ``df`` as a new run under ``root``; returns the run folder."""
     if fmt not in ("parquet", "csv"):
         raise ValueError("format must be 'parquet' or 'csv'")
     target = f"{root.rstrip('/')}/run={new_run_id()}"
-    writer = df.write.format(fmt).partitionBy(*partition_by)
+    writer = _by_partition(df, partition_by).write.format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(target)
@@ -96,6 +102,17 @@ def read_current(spark: SparkSession, root: str, schema: StructType, fmt: str =
     return reader.load(folder).select(*schema.fieldNames())
 
 
+def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Each competition's rows from the latest finished run under ``root`` that wrote any."""
+    runs = completed_runs(spark, root)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    folders = [f"{root.rstrip('/')}/{run}" for run in runs]
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).option("basePath", root).parquet(*folders)
+    latest = rows.groupBy(*PARTITIONS).agg(F.max("run").alias("run"))
+    return rows.join(latest, [*PARTITIONS, "run"], "left_semi").select(*schema.fieldNames())
+
+
 def replace_table(df: DataFrame, root: str, fmt: str = "parquet", partition_by=PARTITIONS) -> None:
     """Make ``df`` the one table that a plain read of ``root`` gives.
 
@@ -106,7 +123,7 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet", partition_by=P
     if fmt not in ("parquet", "csv"):
         raise ValueError("format must be 'parquet' or 'csv'")
     spark, stamp = df.sparkSession, new_run_id()
-    writer = df.write.format(fmt).partitionBy(*partition_by)
+    writer = _by_partition(df, partition_by).write.format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.save(f"{root}/_new-{stamp}")

@@ -224,3 +224,16 @@ def test_an_empty_first_field_keeps_its_place(spark):
     df = spark.createDataFrame(text, "id int, line string")
     got = {r.id: r.f for r in df.select("id", split_fields(F.col("line")).alias("f")).collect()}
     assert got == {1: ["", "OL1", "Home", "Away", "H"], 2: ["", '"a, ""b"""', "", "x"], 3: ["", "", ""], 4: ["one"]}
+
+
+def test_delivery_lag_is_that_of_the_first_delivery(spark):
+    # Made-up deliveries: the second corrects a result and adds a match; another path has no result.
+    at = lambda day, hour: dt.datetime(2020, 1, day, hour, tzinfo=dt.timezone.utc)
+    header = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR"
+    files = [(1, "archive/1920/E0.csv", at(3, 0), [header, "01/01/2020,A,B,1,0,H", "02/01/2020,A,B,1,0,H", "02/01/2020,C,D,,,"]),
+             (2, "archive/1920/E0.csv", at(5, 12), [header, "01/01/2020,A,B,1,1,D", "02/01/2020,C,D,0,0,D"]),
+             (3, "archive/1920/E1.csv", at(5, 12), [header])]
+    rows = [(d, path, received, n, line) for d, path, received, lines in files for n, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "delivery_id bigint, feed_path string, received_at timestamp, line_no int, line string")
+    lags = {r["feed_path"]: tuple(r)[1:] for r in feed.feed_delivery_lag(lines).collect()}
+    assert lags == {"archive/1920/E0.csv": (2, 54.0, 84.0), "archive/1920/E1.csv": (0, None, None)}
