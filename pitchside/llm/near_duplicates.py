@@ -190,7 +190,6 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     signed = saved(words.select("node", "text").mapInArrow(_sign, "node long, bands array<bigint>").groupBy("node").agg(F.min("bands").alias("bands")), "signatures")
     members = signed.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = saved(members.join(sizes, "band"), "buckets")
     shared = saved(members.join(sizes, "band").select("band", "node"), "buckets")
     texts = words.select("node", "text").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     texts = saved(texts, "candidate-texts")
