@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.tables import documents, saved
-from pitchside.llm.words import WORD, mix, rolling, room, slices, word_hashes
+from pitchside.llm.words import mix, rolling, room, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,6 +34,8 @@ SIZE = BANDS * BAND_SIZE
 CENTRES = 2
 #: Darts thrown at a text: enough to hit all coordinates in most cases; the others get more.
 DARTS = SIZE * (np.log(SIZE) + 2)
+#: Bits in the outline of a text, see :func:`outlines`.
+OUTLINE = 512
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,9 +86,19 @@ def _throw(elements: np.ndarray, docs: np.ndarray, until: np.ndarray, out: np.nd
         seed = mix(seed ^ _GOLDEN)
 
 
-def signatures(texts) -> np.ndarray:
+def outlines(elements: np.ndarray, docs: np.ndarray, count: int) -> np.ndarray:
+    """``OUTLINE`` bits for each text, as a row of 64-bit integers.
+
+    Every element turns over one bit.  So two texts differ in at least as many elements as
+    their outlines differ in bits, which rules out pairs without any risk of losing one.
+    """
+    place = docs * OUTLINE + (elements % np.uint64(OUTLINE)).astype(np.int64)
+    odd = np.bincount(place, minlength=count * OUTLINE).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(count, OUTLINE // 64)
+
+
+def signatures(elements: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One row of ``SIZE`` coordinates for each text; texts without words have none that match."""
-    elements, docs, weights = weighted_shingles(texts)
     missing = np.uint64(2**64 - 1)
     out = np.full(len(weights) * SIZE, missing)
     until = DARTS / np.maximum(weights, 1)
@@ -103,12 +115,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in slices(batches, "text", 4 << 20):
         for at in range(0, whole.num_rows, 1000):
             batch = whole.slice(at, 1000)
-            rows = signatures(batch.column("text")).reshape(batch.num_rows, BANDS, BAND_SIZE)
+            elements, docs, weights = weighted_shingles(batch.column("text"))
+            rows = signatures(elements, docs, weights).reshape(batch.num_rows, BANDS, BAND_SIZE)
             bands = np.zeros(rows.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_SIZE):
                 bands = mix(bands * _GOLDEN + rows[:, :, k])
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), lists], ["node", "bands"])
+            bits = pa.FixedSizeListArray.from_arrays(pa.array(outlines(elements, docs, batch.num_rows).ravel()), OUTLINE // 64).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), lists, pa.array(weights), bits], ["node", "bands", "weight", "outline"])
 
 
 def similarities(left, right) -> np.ndarray:
@@ -133,8 +147,8 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(elements.view(np.int64)), batch.column("node").take(pa.array(docs))], ["element", "node"])
 
 
-def _shared_weight(texts: DataFrame) -> DataFrame:
-    """``node``, its ``weight``, and the part of it that any other text has in ``common``.
+def _shared_weight(texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node``, its ``weight`` and ``outline``, and the part of the weight that any other text has in ``common``.
 
     Two texts cannot be more similar than these allow, which rules out most pairs of
     texts that were edited too much.
@@ -142,9 +156,16 @@ def _shared_weight(texts: DataFrame) -> DataFrame:
     elements = texts.mapInArrow(_elements, "element long, node long")
     owners = elements.groupBy("element").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
     alone = owners.groupBy("node").agg(F.count("*").alias("alone"))
-    weight = F.greatest(F.regexp_count("text", F.lit(WORD)) - (SHINGLE_WORDS - 1), F.lit(1))
-    return texts.select("node", weight.alias("weight")).join(alone, "node", "left").select(
-        "node", "weight", (F.col("weight") - F.coalesce("alone", F.lit(0))).alias("common"))
+    return signed.select("node", "weight", "outline").join(alone, "node", "left").select(
+        "node", "weight", "outline", (F.col("weight") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
+def _may_be_alike() -> Column:
+    """Whether the weights, common parts and outlines of two texts allow a similarity of ``SIMILARITY``."""
+    both = F.col("weight") + F.col("other_weight")
+    apart = sum((F.bit_count(F.col("outline")[k].bitwiseXOR(F.col("other_outline")[k])) for k in range(OUTLINE // 64)), F.lit(0))
+    enough = F.least("common", "other_common") >= SIMILARITY / (1 + SIMILARITY) * both - 1e-6
+    return enough & (apart <= (1 - SIMILARITY) / (1 + SIMILARITY) * both + 1e-6)
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -187,23 +208,23 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("node"), F.col(text).cast("string").alias("text"))
     words = rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    signed = saved(words.select("node", "text").mapInArrow(_sign, "node long, bands array<bigint>").groupBy("node").agg(F.min("bands").alias("bands")), "signatures")
+    signed = saved(words.select("node", "text").mapInArrow(_sign, "node long, bands array<bigint>, weight long, outline array<bigint>").groupBy("node").agg(
+        *(F.min(c).alias(c) for c in ("bands", "weight", "outline"))), "signatures")
     members = signed.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = saved(members.join(sizes, "band").select("band", "node"), "buckets")
     texts = words.select("node", "text").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     texts = saved(texts, "candidate-texts")
-    shared = saved(shared.join(_shared_weight(texts), "node"), "buckets")
+    shared = saved(shared.join(_shared_weight(texts, signed), "node"), "buckets")
     placed, tried, links = shared.withColumn("group", F.col("node")), None, None
     for turn in range(CENTRES + 1):
-        other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "weight", "common")))
+        other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "weight", "common", "outline")))
         if turn < CENTRES:  # each text of a bucket with one other, first with that which has the least of its own
             rank = F.col("other_common") / F.col("other_weight") if turn == 0 else F.xxhash64("other_node", F.lit(turn))
             other = other.groupBy("band").agg(F.max(F.struct(rank.alias("rank"), *other.columns[1:])).alias("pick")).select("band", "pick.*").drop("rank")
         # After that the rest: all texts of a bucket that are still apart.
         apart = F.col("group") < F.col("other_group") if turn == CENTRES else F.col("group") != F.col("other_group")
-        enough = F.least("common", "other_common") >= SIMILARITY / (1 + SIMILARITY) * (F.col("weight") + F.col("other_weight")) - 1e-6
-        pairs = placed.join(other, (placed["band"] == other["band"]) & apart & enough)
+        pairs = placed.join(other, (placed["band"] == other["band"]) & apart & _may_be_alike())
         pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = _links(pairs, texts)

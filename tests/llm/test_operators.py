@@ -258,3 +258,21 @@ def test_pipeline_on_the_odd_tables(spark, data_dir):
         assert docs.columns == columns, name
         assert docs.count() > before / 3, name
     assert stage(spark, docs.limit(0), f"{data_dir}/odd").count() == 0
+
+
+def test_outlines_never_differ_by_more_than_the_texts():
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(400)}" for _ in range(300)]
+    texts = ["", "one", " ".join(base)]
+    for edits in (1, 5, 20, 300):
+        other = list(base)
+        for at in rng.sample(range(300), edits):
+            other[at] = f"new{rng.randrange(50)}"
+        texts.append(" ".join(other))
+    elements, docs, weights = near_duplicates.weighted_shingles(pa.array(texts))
+    bits = near_duplicates.outlines(elements, docs, len(texts))
+    own = [set(elements[docs == k].tolist()) for k in range(len(texts))]
+    for a in range(len(texts)):
+        for b in range(len(texts)):
+            apart = sum(int(x).bit_count() for x in (bits[a] ^ bits[b]).view("uint64"))
+            assert apart <= len(own[a] ^ own[b]) and (a != b or apart == 0)
