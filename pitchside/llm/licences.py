@@ -2,8 +2,9 @@
 
 Every line of a text is a paragraph.  A logistic regression over sparse word n-grams says
 which licence family a paragraph belongs to, or that it is no notice.  Its probabilities are
-calibrated on paragraphs it has not seen.  A prediction counts only if the paragraph also
-shares most of its word pairs with a known notice of that family.
+calibrated on paragraphs it has not seen.  Only families count of which the paragraph holds
+most word pairs of a known notice.  Statements of rights and licences that belong to no
+listed family are reported as ``unknown``.
 
 The model is trained on variants of the notices below, and on lines of the corpus.
 """
@@ -11,6 +12,7 @@ The model is trained on variants of the notices below, and on lines of the corpu
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from pitchside.llm.tables import documents
 from pitchside.llm.words import mix, room, slices, word_hashes
 
-#: Public notices by licence family.
+UNKNOWN = "unknown"
+#: Public notices by licence family.  ``{}`` stands for the name of any other licence.
 NOTICES = {
     "mit": [
         "Released under the MIT License.",
@@ -54,12 +57,36 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Released under the Mozilla Public License 2.0.",
     ],
+    UNKNOWN: [
+        "All rights reserved.",
+        "Licensed under the {} License.",
+        "Licensed under the {} License, Version 2.0.",
+        "Licensed under the {} License, v. 2.0.",
+        "Released under the {} License.",
+        "Released under the {} License 2.0.",
+        "This work is licensed under the {} License, version 3.",
+        "This work is licensed under a {} License.",
+        "Distributed under the terms of the {} License.",
+        "Distributed under the {} License, Version 1.0.",
+        "This program is made available under the terms of the {} License.",
+        "Use of this source code is governed by the {} license that can be found in the LICENSE file.",
+        "This is free and unencumbered software released into the public domain.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+        "This software is proprietary and confidential.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        "No part of this publication may be reproduced without the prior written permission of the publisher.",
+    ],
 }
+#: Licences of no listed family, from which the model learns that the name does not matter.
+OTHER_NAMES = ["Eclipse Public", "ISC", "Boost Software", "zlib", "Artistic", "European Union Public", "Python Software Foundation", "PostgreSQL", "SIL Open Font", "Commercial"]
 #: Sentences that speak of licences without being a notice.
 OTHER_SENTENCES = [
     "The driver showed a valid license to the officer.", "A license is required to fish in this lake.", "The film was released under a new title.",
     "Permission to enter the building was granted by the owner.", "The software was distributed to all members of the public.",
     "This work is part of a larger series about public life.", "The general public may visit the foundation on Sundays.",
+    "The doctor was licensed under the old act.", "The prisoners were released under the new rules of the court.", "All seats are reserved.",
+    "Grain was distributed under the terms of the treaty.", "Human rights are the subject of all her books.",
 ]
 FAMILIES = ["none", *NOTICES]
 #: Corpus lines that the model learns as ordinary text, the documents they come from, and variants of each notice.
@@ -85,25 +112,36 @@ class LicenceModel:
     """Multinomial logistic regression over the n-grams of the notices."""
 
     def __init__(self, ordinary: list[str], seed: int = 6):
-        draw = random.Random(seed)
-        texts, labels = list(OTHER_SENTENCES) + ordinary, [0] * (len(OTHER_SENTENCES) + len(ordinary))
+        notices = [(f, n) for f, own in enumerate(NOTICES.values(), 1) for n in own]
+        parts = [re.split(r"\s*\{\}\s*", n) for _, n in notices]
+        self.known = np.unique(_ngrams(pa.array([x for p in parts for x in p]))[0])
+        self.filter = np.zeros(1 << 16, bool)
+        self.filter[self.known & np.uint64(0xFFFF)] = True
+        self.families = np.array([f for f, _ in notices])
+        self.pairs = np.zeros((len(notices), len(self.known)), bool)  # word pairs of each notice
+        for row, own in zip(self.pairs, parts):
+            for part in own:
+                hashes, _, counts = _ngrams(pa.array([part]))
+                row[np.searchsorted(self.known, hashes[counts[0]:max(2 * counts[0] - 1, 0)])] = True
+        held = np.array([self.pairs[self.families == f].any(0) for f in range(len(FAMILIES))])
+        self.own = held & (held.sum(0) == 1)  # word pairs that only one family has
+        plain = np.ones(len(ordinary), bool)
+        plain[[number for number, _ in self._candidates(pa.array(ordinary, pa.string()))]] = False
+        self._fit(*self._examples([x for x, keep in zip(ordinary, plain) if keep], random.Random(seed)), np.random.default_rng(seed))
+
+    @staticmethod
+    def _examples(ordinary: list[str], draw: random.Random) -> tuple[pa.Array, np.ndarray]:
+        """Ordinary texts and variants of all notices, with the number of their family."""
+        texts = OTHER_SENTENCES * (VARIANTS // 2) + ordinary
+        labels = [0] * len(texts)
         for label, notices in enumerate(NOTICES.values(), 1):
             for notice in notices:
                 for k in range(VARIANTS):
-                    words = [w for w in notice.split() if k == 0 or draw.random() > 0.1]
+                    words = [w for w in notice.replace("{}", draw.choice(OTHER_NAMES)).split() if k == 0 or draw.random() > 0.1]
                     around = draw.choice(ordinary or OTHER_SENTENCES).split()[:draw.randint(0, 6) if k % 2 else 0]
                     texts.append(" ".join(words + around))
                     labels.append(label)
-        notices = [(f, n) for f, own in enumerate(NOTICES.values(), 1) for n in own]
-        hashes, _, _ = _ngrams(pa.array([n for _, n in notices]))
-        self.known = np.unique(hashes)
-        self.filter = np.zeros(1 << 16, bool)
-        self.filter[self.known & np.uint64(0xFFFF)] = True
-        self.templates = []
-        for family, notice in notices:
-            hashes, _, counts = _ngrams(pa.array([notice]))
-            self.templates.append((family, np.unique(np.searchsorted(self.known, hashes[counts[0]:2 * counts[0] - 1]))))
-        self._fit(pa.array(texts), np.array(labels), np.random.default_rng(seed))
+        return pa.array(texts), np.array(labels)
 
     def features(self, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Known n-grams (text and number of each) and the scale of each text."""
@@ -134,23 +172,43 @@ class LicenceModel:
         e = np.exp(scores - scores.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
+    def _candidates(self, texts) -> Iterator[tuple[int, tuple[np.ndarray, float]]]:
+        """Texts that hold most word pairs of some notice: number, known n-grams and scale."""
+        owner, place, scale = self.features(texts)
+        size = len(self.known)
+        keys = np.unique(owner[pair := self.pairs.any(0)[place]] * size + place[pair])
+        some = [np.empty(0, np.int64)]
+        for notice in self.pairs:
+            numbers, held = np.unique(keys[notice[keys % size]] // size, return_counts=True)
+            some.append(numbers[held >= LEAST_MATCH * notice.sum()])
+        order = np.argsort(owner, kind="stable")
+        owner, place = owner[order], place[order]
+        for number in np.unique(np.concatenate(some)):
+            first, end = np.searchsorted(owner, [number, number + 1])
+            yield int(number), (np.unique(place[first:end]), scale[number])
+
+    def _judge(self, grams: np.ndarray, scale: float) -> tuple[int, float, float]:
+        """Family (0 if it is no notice), probability and template match of one text.
+
+        A listed family needs a word pair that only its notices have.  A text is of an
+        unknown family only if no listed one fits.
+        """
+        matches = self.pairs[:, grams].sum(1) / self.pairs.sum(1)
+        best = np.array([matches[self.families == f].max(initial=0) for f in range(len(FAMILIES))])
+        fits = (best >= LEAST_MATCH) & self.own[:, grams].any(1)
+        unknown = FAMILIES.index(UNKNOWN)
+        fits[unknown] = False
+        fits[unknown] = best[unknown] >= LEAST_MATCH and not fits.any()
+        fits[0] = True
+        scores = (self.weights[-1] + self.weights[grams].sum(0) * scale) * self.sharpness
+        chances = self._chances(np.where(fits, scores, -np.inf)[None])[0]
+        family = int(chances.argmax())
+        return family if chances[family] >= LEAST_PROBABILITY else 0, float(chances[family]), float(best[family])
+
     def predict(self, texts) -> list[tuple[int, str, float, float]]:
         """Number, family, probability and template match of the texts that are notices."""
-        owner, place, scale = self.features(texts)
-        some, row = np.unique(owner, return_inverse=True)  # a text without known n-grams is no notice
-        scores = np.tile(self.weights[-1], (len(some), 1))
-        for family in range(len(FAMILIES)):
-            scores[:, family] += np.bincount(row, self.weights[place, family] * scale[owner], len(some))
-        chances = self._chances(scores * self.sharpness)
-        best, found = chances.argmax(1), []
-        bounds = np.searchsorted(owner_sorted := np.sort(owner), some), np.searchsorted(owner_sorted, some, "right")
-        grams = place[np.argsort(owner, kind="stable")]
-        for k in np.flatnonzero((best > 0) & (chances.max(1) >= LEAST_PROBABILITY)):
-            own = grams[bounds[0][k]:bounds[1][k]]
-            match = max(np.isin(pairs, own).mean() for family, pairs in self.templates if family == best[k])
-            if match >= LEAST_MATCH:
-                found.append((int(some[k]), FAMILIES[best[k]], float(chances[k, best[k]]), float(match)))
-        return found
+        judged = ((number, *self._judge(*features)) for number, features in self._candidates(texts))
+        return [(number, FAMILIES[family], chance, match) for number, family, chance, match in judged if family]
 
 
 def _scan(model: LicenceModel):
@@ -172,6 +230,9 @@ def _scan(model: LicenceModel):
 def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per licence notice: ``doc_id``, ``line_no`` (from 0), ``family``, ``probability``, ``template_match`` and ``line``.
 
+    Notices of no listed family have the family ``unknown``.  A line that only names the
+    owner of a copyright states no terms and is no notice.
+
     The model also learns from at most ``CORPUS_LINES`` lines of the ``CORPUS_DOCS``
     documents whose ids hash lowest; the search covers every line.
 
@@ -181,7 +242,7 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     chosen = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(CORPUS_DOCS).distinct()
     lines = rows.join(F.broadcast(chosen), "id").select(F.explode(F.split("text", "\n")).alias("line"))
-    ordinary = lines.where("length(line) between 1 and 1000 and not line rlike '(?i)licen[cs]e|CC BY'").orderBy(F.xxhash64("line"), "line").limit(CORPUS_LINES)
+    ordinary = lines.where("length(line) between 1 and 1000 and not line rlike '(?i)licen[cs]e|CC BY|rights reserved'").orderBy(F.xxhash64("line"), "line").limit(CORPUS_LINES)
     model = LicenceModel([r[0] for r in ordinary.collect()])
     found = rows.mapInArrow(_scan(model), f"id {rows.schema['id'].dataType.simpleString()}, line_no long, family string, probability double, template_match double, line string")
     return found.withColumnRenamed("id", doc_id)

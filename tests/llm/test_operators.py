@@ -189,6 +189,16 @@ def test_licences_are_told_apart(spark):
     assert {(r.doc_id, r.family, r.line_no) for r in found.collect()} == {(i, f, 1) for i, f in enumerate(notices)}
 
 
+def test_licences_of_no_listed_family_are_unknown(spark):
+    # Made-up notices, and sentences that only sound like one.
+    notices = ["All rights reserved.", "Licensed under the Frobnitz Public License, Version 2.0.", "Released under the ISC license."]
+    others = ["The clinic was licensed under the health act.", "Copyright 2020 Foo. All rights reserved. Released under the MIT License."]
+    rows = list(enumerate(notices + others)) + [(9, "\n".join(["All rights reserved."] * 300))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(0, "unknown"), (1, "unknown"), (2, "unknown"), (4, "mit"), (9, "unknown")}
+    assert len(found) == 304
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(7)
     rows = [(i, "w " * draw.randrange(0, 40), draw.choice("aaaaaab") if i % 50 else None) for i in range(6000)]
