@@ -1,10 +1,10 @@
 """Find licence notices in documents and name their family.
 
-Every line of a text is a paragraph.  A logistic regression over sparse word n-grams says
-which licence family a paragraph belongs to, or that it is no notice.  Its probabilities are
-calibrated on paragraphs it has not seen.  Only families count of which the paragraph holds
-most word pairs of a known notice.  Statements of rights and licences that belong to no
-listed family are reported as ``unknown``.
+A notice is a line, or some neighbouring lines of a paragraph over which it is wrapped.  A
+logistic regression over sparse word n-grams says which licence family such lines belong to,
+or that they are no notice.  Its probabilities are calibrated on texts it has not seen.  Only
+families count of which the lines hold most word pairs of a known notice.  Statements of
+rights and licences that belong to no listed family are reported as ``unknown``.
 
 The model is trained on variants of the notices below, and on lines of the corpus.
 """
@@ -95,17 +95,21 @@ LEAST_PROBABILITY, LEAST_MATCH = 0.5, 0.6
 NGRAMS = 3
 
 
-def _ngrams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all n-grams of one to three words, the text of each, and the words of each text."""
-    words, counts = word_hashes(texts, fold_case=True, marks=False)
-    owner, left = np.repeat(np.arange(len(counts)), counts), room(counts)
-    hashes, owners, gram = [words], [owner], words
+def _words(texts) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(texts, fold_case=True, marks=False)
+
+
+def _ngrams(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of one to three words inside each text, and the first and last word of each."""
+    left, at = room(counts), np.arange(len(words))
+    hashes, first, last, gram = [words], [at], [at], words
     for size in range(2, NGRAMS + 1):
         gram = mix(gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1:])
-        full = left[:len(gram)] >= size
+        full = np.flatnonzero(left[:len(gram)] >= size)
         hashes.append(gram[full])
-        owners.append(owner[:len(gram)][full])
-    return np.concatenate(hashes), np.concatenate(owners), counts
+        first.append(full)
+        last.append(full + size - 1)
+    return np.concatenate(hashes), np.concatenate(first), np.concatenate(last)
 
 
 class LicenceModel:
@@ -114,19 +118,19 @@ class LicenceModel:
     def __init__(self, ordinary: list[str], seed: int = 6):
         notices = [(f, n) for f, own in enumerate(NOTICES.values(), 1) for n in own]
         parts = [re.split(r"\s*\{\}\s*", n) for _, n in notices]
-        self.known = np.unique(_ngrams(pa.array([x for p in parts for x in p]))[0])
+        self.known = np.unique(_ngrams(*_words(pa.array([x for p in parts for x in p])))[0])
         self.filter = np.zeros(1 << 16, bool)
         self.filter[self.known & np.uint64(0xFFFF)] = True
         self.families = np.array([f for f, _ in notices])
         self.pairs = np.zeros((len(notices), len(self.known)), bool)  # word pairs of each notice
         for row, own in zip(self.pairs, parts):
             for part in own:
-                hashes, _, counts = _ngrams(pa.array([part]))
-                row[np.searchsorted(self.known, hashes[counts[0]:max(2 * counts[0] - 1, 0)])] = True
+                hashes, first, last = _ngrams(*_words(pa.array([part])))
+                row[np.searchsorted(self.known, hashes[last == first + 1])] = True
         held = np.array([self.pairs[self.families == f].any(0) for f in range(len(FAMILIES))])
         self.own = held & (held.sum(0) == 1)  # word pairs that only one family has
         plain = np.ones(len(ordinary), bool)
-        plain[[number for number, _ in self._candidates(pa.array(ordinary, pa.string()))]] = False
+        plain[[first for first, *_ in self._candidates(pa.array(ordinary, pa.string()), np.arange(len(ordinary)))]] = False
         self._fit(*self._examples([x for x, keep in zip(ordinary, plain) if keep], random.Random(seed)), np.random.default_rng(seed))
 
     @staticmethod
@@ -138,21 +142,23 @@ class LicenceModel:
             for notice in notices:
                 for k in range(VARIANTS):
                     words = [w for w in notice.replace("{}", draw.choice(OTHER_NAMES)).split() if k == 0 or draw.random() > 0.1]
-                    around = draw.choice(ordinary or OTHER_SENTENCES).split()[:draw.randint(0, 6) if k % 2 else 0]
+                    around = draw.choice(ordinary or OTHER_SENTENCES).split()[:draw.randint(0, 40) if k % 2 else 0]
                     texts.append(" ".join(words + around))
                     labels.append(label)
         return pa.array(texts), np.array(labels)
 
-    def features(self, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Known n-grams (text and number of each) and the scale of each text."""
-        hashes, owner, counts = _ngrams(texts)
+    def features(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Known n-grams inside each text: first word, last word and number."""
+        hashes, first, last = _ngrams(words, counts)
         maybe = np.flatnonzero(self.filter[hashes & np.uint64(0xFFFF)])
         place = np.minimum(np.searchsorted(self.known, hashes[maybe]), len(self.known) - 1)
         found = self.known[place] == hashes[maybe]
-        return owner[maybe[found]], place[found], 1 / np.sqrt(np.maximum(counts, 1))
+        return first[maybe[found]], last[maybe[found]], place[found]
 
     def _fit(self, texts, labels: np.ndarray, draw) -> None:
-        owner, place, scale = self.features(texts)
+        words, counts = _words(texts)
+        first, _, place = self.features(words, counts)
+        owner, scale = np.repeat(np.arange(len(counts)), counts)[first], 1 / np.sqrt(np.maximum(counts, 1))
         x = np.zeros((len(labels), len(self.known) + 1))
         x[owner, place] = scale[owner]
         x[:, -1] = 1
@@ -172,28 +178,57 @@ class LicenceModel:
         e = np.exp(scores - scores.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
-    def _candidates(self, texts) -> Iterator[tuple[int, tuple[np.ndarray, float]]]:
-        """Texts that hold most word pairs of some notice: number, known n-grams and scale."""
-        owner, place, scale = self.features(texts)
-        size = len(self.known)
-        keys = np.unique(owner[pair := self.pairs.any(0)[place]] * size + place[pair])
-        some = [np.empty(0, np.int64)]
+    def _windows(self, at: np.ndarray, pairs: np.ndarray, line: np.ndarray, paragraph: np.ndarray) -> set[tuple[int, int]]:
+        """First and last line of all places that hold most word pairs of some notice.
+
+        ``at`` has the first word of each known pair, ``line`` the line of each word and
+        ``paragraph`` the paragraph of each line.  Over several lines, the pairs must lie
+        within twice the length of the notice.
+        """
+        windows, size = set(), len(self.known)
         for notice in self.pairs:
-            numbers, held = np.unique(keys[notice[keys % size]] // size, return_counts=True)
-            some.append(numbers[held >= LEAST_MATCH * notice.sum()])
-        order = np.argsort(owner, kind="stable")
-        owner, place = owner[order], place[order]
-        for number in np.unique(np.concatenate(some)):
-            first, end = np.searchsorted(owner, [number, number + 1])
-            yield int(number), (np.unique(place[first:end]), scale[number])
+            own = np.flatnonzero(notice[pairs])
+            need, reach = LEAST_MATCH * notice.sum(), 2 * notice.sum() + NGRAMS
+            pos, pair = at[own], pairs[own]
+            begin, end = line[pos], line[pos + 1]
+            inside = begin == end
+            numbers, held = np.unique(np.unique(begin[inside] * size + pair[inside]) // size, return_counts=True)
+            windows.update((n, n) for n in numbers[held >= need].tolist())
+            after = np.searchsorted(pos, pos + reach, "right")
+            for i in np.flatnonzero((after - np.arange(len(pos)) >= need) & (end[after - 1] > begin)):
+                seen = set()
+                for j in range(i, after[i]):
+                    if paragraph[end[j]] != paragraph[begin[i]]:
+                        break
+                    if pair[j] not in seen:
+                        seen.add(pair[j])
+                        if len(seen) >= need and end[j] > begin[i]:
+                            windows.add((int(begin[i]), int(end[j])))
+        return windows
 
-    def _judge(self, grams: np.ndarray, scale: float) -> tuple[int, float, float]:
-        """Family (0 if it is no notice), probability and template match of one text.
+    def _candidates(self, lines, docs: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, float]]:
+        """Neighbouring lines that may be a notice: first and last line, known n-grams and scale."""
+        words, counts = _words(lines)
+        starts = counts == 0
+        starts[1:] |= docs[1:] != docs[:-1]
+        paragraph, ends = np.cumsum(starts), np.cumsum(counts)
+        first, last, place = self.features(words, np.bincount(paragraph, counts).astype(np.int64))
+        order = np.argsort(first, kind="stable")
+        first, last, place = first[order], last[order], place[order]
+        pair = self.pairs.any(0)[place]
+        for a, b in sorted(self._windows(first[pair], place[pair], np.repeat(np.arange(len(counts)), counts), paragraph)):
+            begin, end = ends[a] - counts[a], ends[b]
+            own = slice(*np.searchsorted(first, [begin, end]))
+            yield a, b, np.unique(place[own][last[own] < end]), 1 / np.sqrt(end - begin)
+
+    def _judge(self, grams: np.ndarray, scale: float) -> tuple[int, float, float, int]:
+        """Family (0 if it is no notice), probability, template match and pairs of the template in one text.
 
         A listed family needs a word pair that only its notices have.  A text is of an
         unknown family only if no listed one fits.
         """
-        matches = self.pairs[:, grams].sum(1) / self.pairs.sum(1)
+        held = self.pairs[:, grams].sum(1)
+        matches = held / self.pairs.sum(1)
         best = np.array([matches[self.families == f].max(initial=0) for f in range(len(FAMILIES))])
         fits = (best >= LEAST_MATCH) & self.own[:, grams].any(1)
         unknown = FAMILIES.index(UNKNOWN)
@@ -203,12 +238,22 @@ class LicenceModel:
         scores = (self.weights[-1] + self.weights[grams].sum(0) * scale) * self.sharpness
         chances = self._chances(np.where(fits, scores, -np.inf)[None])[0]
         family = int(chances.argmax())
-        return family if chances[family] >= LEAST_PROBABILITY else 0, float(chances[family]), float(best[family])
+        most = held[(self.families == family) & (matches >= LEAST_MATCH)].max(initial=0)
+        return family if chances[family] >= LEAST_PROBABILITY else 0, float(chances[family]), float(best[family]), int(most)
+
+    def predict(self, lines, docs: np.ndarray) -> list[tuple[int, int, str, float, float]]:
+        """First line, last line, family, probability and template match of each notice.
 
-    def predict(self, texts) -> list[tuple[int, str, float, float]]:
-        """Number, family, probability and template match of the texts that are notices."""
-        judged = ((number, *self._judge(*features)) for number, features in self._candidates(texts))
-        return [(number, FAMILIES[family], chance, match) for number, family, chance, match in judged if family]
+        ``docs`` numbers the document of each line.  Of notices that overlap, one of a listed
+        family counts first, then the one with more word pairs, where each line costs one.
+        """
+        judged = [(a, b, *self._judge(grams, scale)) for a, b, grams, scale in self._candidates(lines, docs)]
+        taken, found = set(), []
+        for a, b, family, chance, match, held in sorted(judged, key=lambda x: (FAMILIES[x[2]] == UNKNOWN, x[1] - x[0] - x[5], x[:2])):
+            if family and taken.isdisjoint(range(a, b + 1)):
+                taken.update(range(a, b + 1))
+                found.append((a, b, FAMILIES[family], chance, match))
+        return sorted(found)
 
 
 def _scan(model: LicenceModel):
@@ -217,12 +262,13 @@ def _scan(model: LicenceModel):
             lines = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
             doc, flat = pc.list_parent_indices(lines), pc.list_flatten(lines)
             first = lines.offsets.to_numpy() - lines.offsets[0].as_py()
-            number, family, chance, match = list(zip(*model.predict(flat))) or ((), (), (), ())
+            number, last, family, chance, match = list(zip(*model.predict(flat, doc.to_numpy()))) or ((),) * 5
+            line = ["\n".join(flat[a:b + 1].to_pylist()) for a, b in zip(number, last)]
             number = pa.array(number, pa.int64())
             owner = doc.take(number)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(owner), pa.array(number.to_numpy() - first[owner.to_numpy()], pa.int64()), pa.array(family, pa.string()),
-                pa.array(chance, pa.float64()), pa.array(match, pa.float64()), flat.take(number)],
+                pa.array(chance, pa.float64()), pa.array(match, pa.float64()), pa.array(line, pa.string())],
                 ["id", "line_no", "family", "probability", "template_match", "line"])
     return scan
 
@@ -230,7 +276,8 @@ def _scan(model: LicenceModel):
 def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per licence notice: ``doc_id``, ``line_no`` (from 0), ``family``, ``probability``, ``template_match`` and ``line``.
 
-    Notices of no listed family have the family ``unknown``.  A line that only names the
+    A notice wrapped over several lines is one row: ``line_no`` is its first line, and ``line``
+    has all of them.  Notices of no listed family have the family ``unknown``.  A line that only names the
     owner of a copyright states no terms and is no notice.
 
     The model also learns from at most ``CORPUS_LINES`` lines of the ``CORPUS_DOCS``

@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -199,6 +200,21 @@ def test_licences_of_no_listed_family_are_unknown(spark):
     assert len(found) == 304
 
 
+@pytest.mark.parametrize("width", [30, 72, 80, 400])
+def test_wrapped_licences_are_found_whole(spark, width):
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software")',
+        "unknown": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    }
+    texts = [_prose(70, 8) + "\n\n" + textwrap.fill(n, width, initial_indent="# ", subsequent_indent="# ") + "\n\n" + _prose(71, 8) for n in notices.values()]
+    apart = ["Redistribution and use in source and binary forms,", "with or without modification, are permitted provided that the following"]
+    rows = list(enumerate(texts)) + [(10 + i, t) for i, t in enumerate(apart)] + [(20, "\n\n".join(apart))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.family, r.line_no) for r in found} == {(i, f, 2) for i, f in enumerate(notices)} and len(found) == 3
+    assert all(re.findall(r"\w+", r.line)[:12] == re.findall(r"\w+", notices[r.family])[:12] for r in found)
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(7)
     rows = [(i, "w " * draw.randrange(0, 40), draw.choice("aaaaaab") if i % 50 else None) for i in range(6000)]
