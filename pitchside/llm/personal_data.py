@@ -29,9 +29,19 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=((?:\x20?[A-Z0-9]){11,30}))")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])(?<![0-9+.)][\x20-])(?:\([0-9]{2,5}\)[\x20-]?|0[0-9]{1,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9.-])")
 _DIGIT = re.compile("[0-9]")
+_LETTER_OR_DIGIT = re.compile("[A-Za-z0-9]")
+
+_LETTER_VALUES = {ord(c): str(int(c, 36)) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 
 #: Words near a span that speak for its kind, and words that speak for another kind of number.
 FOR = {"iban": re.compile(r"\b(iban|account|bank|konto|compte|cuenta|transfer)\b", re.I),
@@ -48,7 +58,7 @@ def luhn(digits: str) -> bool:
 
 def mod_97(iban: str) -> bool:
     """Whether an IBAN without spaces passes its check."""
-    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    return int((iban[4:] + iban[:4]).translate(_LETTER_VALUES)) % 97 == 1
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -63,6 +73,28 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = found.end()
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check, without the capital words or numbers around them.
+
+    The country gives the length.  For other countries, the longest run of whole words counts.
+    """
+    free = 0  # no number can start before this
+    for found in _IBAN.finditer(text):
+        start, length = found.start(), IBAN_LENGTHS.get(found.group()[:2])
+        if start < free:
+            continue
+        for end in range(found.end(1), found.end(), -1):
+            if text[end - 1] == " " or _LETTER_OR_DIGIT.match(text, end):
+                continue
+            number = text[start:end].replace(" ", "")
+            if len(number) < (length or 15):
+                break
+            if length in (None, len(number)) and mod_97(number):
+                yield start, end
+                free = end
+                break
+
+
 def _score(text: str, kind: str, start: int, end: int, base: float) -> float:
     near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
     return base + 0.3 * bool(FOR[kind].search(near)) - 0.3 * bool(AGAINST.search(near))
@@ -80,9 +112,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and luhn(d)]
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
-    for m in _IBAN.finditer(text):
-        if len(number := m.group().replace(" ", "")) <= 34 and mod_97(number) and _score(text, "iban", *m.span(), 0.8) >= LEAST_SCORE:
-            spans.append(("iban", *m.span()))
+    spans += [("iban", *x) for x in _ibans(text) if _score(text, "iban", *x, 0.8) >= LEAST_SCORE]
     for m in _LOCAL_PHONE.finditer(text):
         if _score(text, "local_phone", *m.span(), 0.3) >= LEAST_SCORE:
             spans.append(("local_phone", *m.span()))

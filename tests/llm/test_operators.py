@@ -248,6 +248,20 @@ def test_personal_data_checks():
     assert personal_data.find_spans("a" * 1_000_000 + "1" * 1_000_000) == []
 
 
+@pytest.mark.parametrize("text, numbers", [
+    # Published example numbers and made-up ones, not real accounts.
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("GB82WEST12345698765432 EUR 500", ["GB82WEST12345698765432"]),
+    ("REF NR12 3456 GB82 WEST 1234 5698 7654 32 DE89370400440532013000 X", ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]),
+    ("Konto NO93 8601 1117 947 NOK", ["NO93 8601 1117 947"]),
+    ("IBAN ZZ33 1234 5678 9012 345 EUR", ["ZZ33 1234 5678 9012 345"]),
+    ("IBAN DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX", []),
+    ("GB82WEST12345698765432EUR", []),
+])
+def test_account_numbers_end_before_the_next_word(text, numbers):
+    assert [text[a:b] for kind, a, b in personal_data.find_spans(text) if kind == "iban"] == numbers
+
+
 def test_quality_scores_on_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
