@@ -1,7 +1,8 @@
 """Turn a documents table into training data: filter, deduplicate, decontaminate, mix, tokenize.
 
 Each stage takes what its predecessor kept, written as Parquet and read back.  All but the
-last return the columns of the documents table.
+last return the columns of the documents table.  They decide row by row, also where ids are
+null or repeated.
 """
 
 from __future__ import annotations
@@ -17,37 +18,42 @@ from pitchside.llm.tables import documents, saved
 from pitchside.llm.token_files import read_token_ids, tokenizer_spec, write_token_ids
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents whose id is in ``ids`` (null ids match each other), or is not."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key ``_row`` that only exact copies of a row share.  Keys sort by id, null last."""
+    content = [x for c in docs.columns for x in (F.col(c), F.col(c).isNull())]
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*content).alias("content")))
 
 
 def keep_ordinary(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep.  If rows share an id, one rejected row rejects all."""
-    return _only(docs, judge_documents(docs).where("not kept"), "left_anti")
+    """Documents that the quality rules keep."""
+    rows = _keyed(docs)
+    rejected = judge_documents(rows, doc_id="_row").where("not kept").select("_row")
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the least id, of each group of near-duplicates; rows that share an id become one."""
-    groups = group_near_duplicates(docs)
-    kept = _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("group"))))
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
+    """One document, that with the least id, of each group of near-duplicates; exact copies of a row become one."""
+    rows = _keyed(docs)
+    groups = group_near_duplicates(rows, doc_id="_row")
+    kept = rows.join(groups.where(F.col("_row") == F.col("group")).select("_row"), "_row", "left_semi")
+    repeated = groups.groupBy("_row").count().where("count > 1").select("_row")
     whole = F.struct(*(F.col(c) for c in docs.columns))
-    single = _only(kept, repeated).groupBy("doc_id").agg(F.max(whole).alias("row")).select("row.*")
-    return _only(kept, repeated, "left_anti").unionAll(single)
+    single = kept.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.max(whole).alias("row")).select("row.*")
+    return kept.join(repeated, "_row", "left_anti").select(*docs.columns).unionAll(single)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    return _only(docs, find_benchmark_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")), "left_anti")
+    rows = _keyed(docs)
+    leaks = find_benchmark_items(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), doc_id="_row").select("_row")
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the source mixture takes them."""
-    mixed = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
-    joined = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = _keyed(docs)
+    mixed = mix_sources(rows, doc_id="_row").where("copies > 0").select("_row", "copies")
+    return rows.join(mixed, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -300,6 +300,20 @@ def test_pipeline_on_the_odd_tables(spark, data_dir):
     assert stage(spark, docs.limit(0), f"{data_dir}/odd").count() == 0
 
 
+def test_pipeline_decides_by_row_where_ids_are_null_or_repeated(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    item = _prose(90, 20)
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    good = [(i, _prose(100 + k, 60), "en", "s") for k, i in enumerate((1, 1, None, None))]
+    stages = dict(corpus_pipeline.STAGES)
+    kept = lambda name, rows: sorted(map(tuple, stages[name](spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), str(tmp_path)).collect()), key=repr)
+    wanted = sorted(good, key=repr)
+    assert kept("quality rules", good + [(1, "too short", "en", "s"), (None, None, "en", "s")]) == wanted
+    assert kept("near duplicates", good + [good[0], good[2], (7, good[0][1], "en", "s"), (8, good[1][1], None, "s")]) == wanted
+    assert kept("benchmark decontamination", good + [(1, f"a {item} b", "en", "s"), (None, item, "en", "s")]) == wanted
+    assert set(kept("source mixture", good)) == set(good)
+
+
 def test_outlines_never_differ_by_more_than_the_texts():
     rng = random.Random(5)
     base = [f"w{rng.randrange(400)}" for _ in range(300)]
