@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_cutoff, season_code
 from pitchside.operators import form, rates, sides, tallies
-from pitchside.plans import clean, history, refresh, reports, timelines
+from pitchside.plans import clean, history, ratings, refresh, reports, timelines
 from pitchside.plans import standings as plan
 from pitchside.rules import CONVENTIONAL_RULES, GOAL_DIFFERENCE_RULES
 from pitchside.sources import feed, store
@@ -273,7 +273,8 @@ def standings_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the clean archive -----------------------------------------------------------------
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.clean_matches(read_results(spark, tables_dir))
+    """The clean archive, derived once: the jobs below read it several times."""
+    return store.saved(clean.clean_matches(read_results(spark, tables_dir)), "clean-matches")
 
 
 def clean_match_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,6 +301,10 @@ def title_decided(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.title_decided(_clean(spark, tables_dir).where(F.col("season") < latest))
 
 
+def opponent_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.opponent_adjusted_ratings(_clean(spark, tables_dir))
+
+
 def head_to_head_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.head_to_head_record(read_results(spark, tables_dir))
 

@@ -43,6 +43,12 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so that later steps start from files."""
+    folder = f"{work_dir(df.sparkSession)}/{name}-{new_run_id()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
 
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
