@@ -18,7 +18,7 @@ from pitchside.operators import form, rates, sides, tallies
 from pitchside.plans import clean, history, ratings, refresh, reports, timelines
 from pitchside.plans import standings as plan
 from pitchside.rules import CONVENTIONAL_RULES, GOAL_DIFFERENCE_RULES
-from pitchside.sources import feed, store
+from pitchside.sources import deliveries, feed, store
 from pitchside.sources.archive import FEED_LINES, RESULT_UPDATES, read_cutoffs, read_results, read_table, table_path
 from pitchside.streaming import live
 
@@ -339,10 +339,10 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_current(spark, root, rows.schema)
 
 
-def merge_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring the stored archive up to the latest deliveries, and report what each delivery changed."""
-    ingest_match_feed(spark, tables_dir)
-    return feed.merge_feed_deliveries(_lines(spark, tables_dir))
+def merge_feed_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Upsert new deliveries into the archive in ``folder`` (by default a new one); return what each delivery changed."""
+    folder = folder or store.fresh_folder(spark, "merged_deliveries")
+    return deliveries.apply_deliveries(_lines(spark, tables_dir), folder)
 
 
 def ingest_match_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,6 +365,11 @@ def live_standings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.live_standings_stream(spark, table_path(tables_dir, RESULT_UPDATES), folder)
 
 
+def overdue_live_results(spark: SparkSession, tables_dir: str, hours: float = 3) -> DataFrame:
+    folder = store.fresh_folder(spark, "overdue_results")
+    return live.overdue_live_results(spark, table_path(tables_dir, RESULT_UPDATES), folder, hours)
+
+
 def live_league_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.live_league_leaders(live_standings_stream(spark, tables_dir))
 

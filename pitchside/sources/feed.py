@@ -110,18 +110,23 @@ def normalize_dates(records: DataFrame) -> DataFrame:
     )
 
 
-def _not_empty() -> Column:
+def not_empty() -> Column:
+    """Whether a record has any value."""
     cond = F.lit(False)
     for c in _VALUES:
         cond = cond | F.col(c).isNotNull()
     return cond
 
 
+def dated_records(lines: DataFrame) -> DataFrame:
+    """Every record of every delivery, with the parsed date."""
+    return match_csv_scan(lines).withColumn("match_date", day_first_date("date_text"))
+
+
 def current_records(lines: DataFrame) -> DataFrame:
     """Non-empty records of the latest delivery of each path, with the parsed date."""
     current = lines.join(latest_deliveries(lines), "delivery_id", "left_semi")
-    scan = match_csv_scan(current)
-    return scan.where(_not_empty()).withColumn("match_date", day_first_date("date_text"))
+    return dated_records(current).where(not_empty())
 
 
 def record_id(league: Column, season: Column) -> Column:
@@ -136,8 +141,8 @@ def record_id(league: Column, season: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def match_columns(records: DataFrame) -> DataFrame:
-    """Narrow parsed records to the fixed match schema of the archive."""
+def match_columns(records: DataFrame, *carry: str) -> DataFrame:
+    """Narrow parsed records to the fixed match schema of the archive (and the columns ``carry``)."""
     season = season_label_from_code(F.col("season_code"))
     staged = records.withColumn("season", season)
     return staged.select(
@@ -150,6 +155,7 @@ def match_columns(records: DataFrame) -> DataFrame:
         "home_goals",
         "away_goals",
         "result",
+        *carry,
     )
 
 
@@ -171,9 +177,8 @@ def incomplete_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_feed_rows(lines: DataFrame) -> DataFrame:
-    """Records of the current deliveries that fail validation, one row per failed check."""
-    recs = current_records(lines)
+def failed_checks() -> Column:
+    """The names of the checks that a record fails."""
     r = F.trim(F.col("result"))
     implied = codes.score_result("home_goals", "away_goals")
     known = r.isin(*codes.RESULT_CODES)
@@ -190,11 +195,15 @@ def quarantine_feed_rows(lines: DataFrame) -> DataFrame:
             ),
         ),
     ]
-    failed = F.filter(
+    return F.filter(
         F.array(*(F.when(cond, F.lit(name)) for name, cond in checks)), lambda x: x.isNotNull()
     )
-    return recs.select(
-        "delivery_id", "feed_path", "line_no", F.explode(failed).alias("reason"), "line"
+
+
+def quarantine_feed_rows(lines: DataFrame) -> DataFrame:
+    """Records of the current deliveries that fail validation, one row per failed check."""
+    return current_records(lines).select(
+        "delivery_id", "feed_path", "line_no", F.explode(failed_checks()).alias("reason"), "line"
     )
 
 
@@ -210,31 +219,30 @@ def feed_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def keyed_fixtures(lines: DataFrame) -> DataFrame:
+def keyed_fixtures(records: DataFrame) -> DataFrame:
     """Each delivery's fixtures keyed by path and trimmed team names, latest line winning."""
-    scan = match_csv_scan(lines).withColumn("match_date", day_first_date("date_text"))
-    keyed = scan.select(
+    keyed = records.select(
         "delivery_id", "feed_path", "line_no",
         F.trim("home_team").alias("home_key"), F.trim("away_team").alias("away_key"),
         "match_date", "home_goals", "away_goals", "result",
     ).where(F.col("home_key").isNotNull() & F.col("away_key").isNotNull())
-    latest = keyed.groupBy("delivery_id", "feed_path", "home_key", "away_key").agg(
+    return keyed.groupBy("delivery_id", "feed_path", "home_key", "away_key").agg(
         F.max_by(F.struct("match_date", "home_goals", "away_goals", "result"), "line_no").alias("value")
     )
-    return latest
 
 
-def merge_feed_deliveries(lines: DataFrame) -> DataFrame:
+def delivery_changes(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """What each delivery inserted, updated and deleted against the previous one of its path.
 
-    Each fixture row of a delivery meets the same fixture of the path's previous
-    delivery in one full outer join keyed by path, teams and delivery; no delivery
-    is compared with more than its predecessor.
+    ``deliveries`` has ``delivery_id``, ``feed_path`` and ``received_at``, and ``records``
+    is their :func:`dated_records`.  Each fixture of a delivery meets the same fixture of
+    the path's previous delivery in one full outer join; no delivery is compared with more
+    than its predecessor.
     """
-    dels = lines.where(F.col("line_no") == 0).select("delivery_id", "feed_path", "received_at")
+    dels = deliveries.select("delivery_id", "feed_path", "received_at")
     order = Window.partitionBy("feed_path").orderBy("received_at", "delivery_id")
     seq = dels.select("delivery_id", F.lead("delivery_id").over(order).alias("next_id"))
-    fixtures = keyed_fixtures(lines)
+    fixtures = keyed_fixtures(records)
     key = ["feed_path", "home_key", "away_key"]
     cur = fixtures.select(*key, F.col("delivery_id").alias("at"), F.col("value").alias("cur"))
     prev = (

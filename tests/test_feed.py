@@ -183,7 +183,7 @@ def test_quarantine_reasons(lines):
 
 
 def test_delivery_changes(lines):
-    got = {r.delivery_id: (r.records, r.inserted, r.updated, r.deleted) for r in feed.merge_feed_deliveries(lines).collect()}
+    got = {r.delivery_id: (r.records, r.inserted, r.updated, r.deleted) for r in feed.delivery_changes(lines.where("line_no = 0"), feed.dated_records(lines)).collect()}
     fixtures = {}
     for r in _records():
         if r["home_team"] is None or r["away_team"] is None:

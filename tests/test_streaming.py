@@ -5,11 +5,12 @@ import os
 
 import pyarrow.parquet as pq
 
+from pitchside import jobs
 from pitchside.operators.sides import team_matches
 from pitchside.plans.standings import standings_table
 from pitchside.rules import COMPETITION
-from pitchside.sources import feed
-from pitchside.streaming import live
+from pitchside.sources import deliveries, feed
+from pitchside.streaming import live, state
 
 UPDATES_SCHEMA = (
     "update_id bigint, match_id bigint, league string, season string, match_date date, "
@@ -92,35 +93,97 @@ def test_live_tables_equal_batch_tables(spark, tmp_path):
 def test_half_written_attempt_is_ignored(spark, tmp_path):
     flat = _sources(spark, tmp_path)
     folder = str(tmp_path / "finals")
-    # Made-up debris of an attempt that died before finishing: a data file, no _SUCCESS marker.
+    # Made-up debris of an attempt that died before finishing: rows, but no index that names them.
     junk = spark.createDataFrame([_event(99, 99, "L1", "X", "Y", "final", 9, 0, "H", 9)], UPDATES_SCHEMA)
-    dead = tmp_path / "finals" / "finals" / "batch=000000000000" / "attempt=0-dead"
+    dead = tmp_path / "finals" / "rows" / "batch=000000000000" / "attempt=0-dead" / "league=L1" / "season=2026%2F27"
     dead.mkdir(parents=True)
-    pq.write_table(live.latest_events(junk).toArrow(), str(dead / "part-0.parquet"))
+    pq.write_table(live.latest_events(junk).drop("league", "season").toArrow(), str(dead / "part-0.parquet"))
     got = live.stream_final_results(spark, flat, folder)
     assert got.where("match_id = 99").count() == 0
     assert _same(got, live.current_finals(live.latest_events(_all_events(spark))))
 
 
+def _forget_last_commit(checkpoint, aside):
+    """As after a crash between a batch's write and its commit: the restarted query replays that batch."""
+    commits = checkpoint / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    aside.mkdir()
+    for name in (str(last), f".{last}.crc"):
+        if (commits / name).exists():
+            (commits / name).rename(aside / name)
+
+
 def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     flat = _sources(spark, tmp_path)
     folder = str(tmp_path / "finals")
     first = live.stream_final_results(spark, flat, folder)
-    # Forget the sink commit of the last batch, as after a crash between the write
-    # and the commit: the restarted query replays that batch.
-    commits = tmp_path / "finals" / "checkpoint-finals" / "commits"
-    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
-    dropped = tmp_path / "dropped"
-    dropped.mkdir()
-    for name in (str(last), f".{last}.crc"):
-        if (commits / name).exists():
-            (commits / name).rename(dropped / name)
+    _forget_last_commit(tmp_path / "finals" / "checkpoint", tmp_path / "dropped")
     again = live.stream_final_results(spark, flat, folder)
     assert _same(again, first)
-    batches = [p for p in (tmp_path / "finals" / "finals").iterdir() if p.name.startswith("batch=")]
+    batches = [p for p in (tmp_path / "finals" / "rows").iterdir() if p.name.startswith("batch=")]
     assert all(len([a for a in b.iterdir() if a.name.startswith("attempt=")]) == 1 for b in batches)
 
 
+def test_batches_read_only_current_rows(spark, tmp_path):
+    """Made-up small batches of one league: the rows that a batch stores and reads do not pile up."""
+    folder = str(tmp_path / "state")
+    for k in range(12):
+        batch = spark.createDataFrame([_event(k, k % 3, "L1", "A", "B", "final", k, 0, "H", k)], UPDATES_SCHEMA)
+        state.fold_batch(batch, k, folder, live._EVENT, live._newest)
+        now = state.index(spark, folder, k)
+        assert [r.batch for r in now.collect()] == [k]
+        rows = state.rows_at(now, folder, "rows", live._EVENT)
+        assert sorted(r.home_goals for r in rows.collect()) == list(range(max(0, k - 2), k + 1)) and len(rows.inputFiles()) == 2  # and the index
+
+
+def plain_overdue(events, hours=3):
+    """Overdue matches by a plain reading of all events."""
+    matches, out = {}, set()
+    for e in events:
+        matches.setdefault(e.match_id, []).append(e)
+    clock = max((e.received_at for e in events), default=None)
+    for match_id, own in matches.items():
+        started = min((e.event_time for e in own if e.status == "live"), default=None)
+        closed = min((e.received_at for e in own if e.status in ("final", "corrected", "postponed", "abandoned")), default=None)
+        if started is None:
+            continue
+        due = started + dt.timedelta(hours=hours)
+        if due < clock and (closed is None or closed > due):
+            last = max(own, key=lambda e: (e.seq, e.update_id))
+            out.add((match_id, last.league, last.season, last.home_team, last.away_team, started, due, closed))
+    return out
+
+
+def test_overdue_results_of_the_stored_events(spark, data_dir):
+    for name in ("sf0.001", "odd"):
+        events = spark.read.parquet(f"{data_dir}/{name}/result_updates.parquet").collect()
+        want = plain_overdue(events)
+        assert want and {tuple(r) for r in jobs.overdue_live_results(spark, f"{data_dir}/{name}").collect()} == want
+
+
+def test_alerts_are_raised_and_closed_across_restarts(spark, tmp_path):
+    # Made-up events: a match of L1 begins; hours later only L2 has news; then a late result, and a late start.
+    at = lambda hour: dt.datetime(2026, 8, 1, hour)
+    event = lambda uid, mid, league, status, seq, happened, arrived: (
+        uid, mid, league, "2026/27", dt.date(2026, 8, 1), "A", "B", status, None, None, None, seq, happened, arrived)
+    steps = [
+        ([event(1, 1, "L1", "live", 1, at(12), at(12))], set()),
+        ([event(2, 2, "L2", "live", 1, at(16), at(16))], {(1, None)}),
+        ([event(3, 1, "L1", "final", 2, at(14), at(17))], {(1, at(17))}),
+        ([event(4, 2, "L2", "final", 2, at(18), at(18)), event(5, 3, "L1", "final", 2, at(13), at(18))], {(1, at(17))}),
+        ([event(6, 3, "L1", "live", 1, at(11), at(19))], {(1, at(17)), (3, at(18))}),
+    ]
+    source, job, seen = str(tmp_path / "events"), tmp_path / "job", []
+    for k, (events, want) in enumerate(steps):
+        seen += events
+        spark.createDataFrame(events, UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        for again in range(2):
+            got = live.overdue_live_results(spark, source, str(job)).collect()
+            assert {(r.match_id, r.closed_at) for r in got} == want and len(got) == len(want)
+            if not again:
+                _forget_last_commit(job / "checkpoint", tmp_path / f"dropped-{k}")
+
+
 def test_streamed_feed_equals_batch_ingest(spark, tmp_path):
     # Made-up deliveries: one split over two files, a newer one without records, and one without a result column.
     header = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR"
@@ -138,4 +201,4 @@ def test_streamed_feed_equals_batch_ingest(spark, tmp_path):
         got = live.streaming_feed_ingest(spark, source, folder, files_per_batch=1)
     everything = spark.createDataFrame([r for rows in files for r in rows], schema)
     assert _same(got, feed.complete_archive(everything)) and got.count() == 3
-    assert _same(live.current_quarantine(spark, source, folder), feed.quarantine_feed_rows(everything))
+    assert _same(deliveries.current_quarantine(spark, folder), feed.quarantine_feed_rows(everything))
