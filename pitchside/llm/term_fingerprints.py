@@ -48,16 +48,20 @@ def term_lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, mo
 
 
 def _hashes(scales: Column) -> Column:
-    """One short hash of the terms that each random lexicon keeps, dense lexicons first.
+    """Short hashes of the terms that the random lexicons keep: for each draw, the densest first.
 
     ``scales`` has the same terms under ``_SCALES`` hashes.  A lexicon keeps the terms that
-    have zeros at its own place in one of these.
+    have zeros at its own place in one of these, and each density wants two zeros more.  So
+    the sparser lexicons of a draw choose among what the densest keeps.
     """
-    zeros = [(4**density - 1) << (draw // _SCALES * 8) for density in range(1, DENSITIES + 1) for draw in range(DRAWS)]
-    kept = lambda place, k: F.filter(F.get(scales, k % _SCALES), lambda term: term.bitwiseAND(place) == 0)
+    places = [1 << (draw // _SCALES * 8) for draw in range(DRAWS)]
+    kept = lambda terms, zeros: F.filter(terms, lambda term: term.bitwiseAND(zeros) == 0)
+    sizes = F.lit([4**density - 1 for density in range(1, DENSITIES + 1)])
+    each = lambda place: lambda dense: F.transform(sizes, lambda size: F.xxhash64(kept(dense, place * size)))
+    draws = F.transform(F.lit(places), lambda place, k: F.get(F.transform(F.array(kept(F.get(scales, k % _SCALES), place * 3)), each(place)), 0))
     nothing = F.xxhash64(F.array().cast("array<bigint>"))
     short = lambda value: F.when(value == nothing, _NONE).otherwise(F.right(F.lpad(F.hex(value), 16, "0"), F.lit(_DIGITS)))
-    return F.transform(F.transform(F.lit(zeros), lambda place, k: F.xxhash64(kept(place, k))), short)
+    return F.transform(F.flatten(draws), short)
 
 
 def fingerprint_texts(docs: DataFrame, lexicon: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,14 +97,18 @@ def likeness(one: Column, other: Column) -> Column:
     """
     count = lambda x: F.conv(F.substring(x, 1, 8), 16, 10).cast("long")
     most = F.greatest(count(one), count(other))
-    first = sum((most > 4**density).cast("int") for density in range(1, DENSITIES)) * DRAWS
+    first = sum((most > 4**density).cast("int") for density in range(1, DENSITIES))
+    tail = lambda x: F.substring(x, 25, DRAWS * DENSITIES * _DIGITS).cast("binary")
 
-    def compare(sums: Column, k: Column) -> Column:
-        at = F.lit(25) + k * _DIGITS
-        a, b = F.substring(one, at, F.lit(_DIGITS)), F.substring(other, at, F.lit(_DIGITS))
-        held = (a != _NONE) | (b != _NONE)
-        return F.struct((sums["agree"] + (held & (a == b)).cast("int")).alias("agree"), (sums["held"] + held.cast("int")).alias("held"))
+    def share(parts: Column) -> Column:
+        def add(total: Column, k: Column) -> Column:  # hashes held by either text, plus 1000 for each that agrees
+            at = k * _DIGITS + 1
+            a, b = (F.substring(parts[name], at, F.lit(_DIGITS)) for name in ("one", "other"))
+            none = F.lit(_NONE).cast("binary")
+            return total + F.when(k % DENSITIES < parts["first"], 0).when(a != b, 1).when(a == none, 0).otherwise(1001)
 
-    start = F.struct(F.lit(0).alias("agree"), F.lit(0).alias("held"))
-    share = F.aggregate(F.sequence(first, F.lit(DENSITIES * DRAWS - 1)), start, compare, lambda sums: F.coalesce(F.try_divide(sums["agree"], sums["held"]), F.lit(0.0)))
-    return F.when(one == other, 1.0).otherwise(share)
+        total = F.aggregate(F.sequence(F.lit(0), F.lit(DRAWS * DENSITIES - 1)), F.lit(0), add)
+        return F.coalesce(F.try_divide(F.floor(total / 1000), total % 1000), F.lit(0.0))
+
+    parts = F.struct(tail(one).alias("one"), tail(other).alias("other"), first.alias("first"))
+    return F.when(one == other, 1.0).otherwise(F.get(F.transform(F.array(parts), share), 0))
