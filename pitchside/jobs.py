@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_cutoff, season_code
 from pitchside.operators import form, rates, sides, tallies
-from pitchside.plans import clean, history, ratings, refresh, reports, timelines
+from pitchside.plans import clean, history, names, profiles, ratings, refresh, reports, timelines
 from pitchside.plans import standings as plan
 from pitchside.rules import CONVENTIONAL_RULES, GOAL_DIFFERENCE_RULES
 from pitchside.sources import deliveries, feed, store
@@ -97,6 +97,17 @@ def approx_goal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_goal_quantiles(read_results(spark, tables_dir))
 
 
+def goal_profile_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a goal sketch for each league and season, and compare all eras from these alone."""
+    folder = store.fresh_folder(spark, "goal_sketches")
+    profiles.store_sketches(read_results(spark, tables_dir), folder)
+    return profiles.era_profiles(spark, folder)
+
+
+def results_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.results_rollup(read_results(spark, tables_dir))
+
+
 def approx_distinct_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_teams(read_results(spark, tables_dir))
 
@@ -305,6 +316,10 @@ def opponent_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     return ratings.opponent_adjusted_ratings(_clean(spark, tables_dir))
 
 
+def attack_defence_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.attack_defence_strengths(_clean(spark, tables_dir))
+
+
 def head_to_head_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.head_to_head_record(read_results(spark, tables_dir))
 
@@ -323,6 +338,10 @@ def match_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.match_csv_scan(_lines(spark, tables_dir)).select(*feed.SCAN_COLUMNS)
 
 
+def team_name_links(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    return names.team_name_links(feed.match_csv_scan(_lines(spark, tables_dir)), read_results(spark, tables_dir), max_distance)
+
+
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.normalize_dates(feed.match_csv_scan(_lines(spark, tables_dir)))
 

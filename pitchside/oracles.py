@@ -42,6 +42,7 @@ ORACLE_FILES: dict[str, tuple[str | None, str]] = {
     "team_day_results": ("rows", "team_day_results.sql"),
     "team_matches": ("rows", "team_rows_out.sql"),
     "same_day_clashes": ("rows", "same_day_clashes.sql"),
+    "results_rollup": ("rows", "results_rollup.sql"),
     "match_points": (None, "match_points.sql"),
     "outcome_flags": (None, "outcome_flags.sql"),
     "matches_as_of": (None, "matches_as_of.sql"),

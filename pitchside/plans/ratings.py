@@ -5,6 +5,8 @@ Both take clean matches (see :mod:`pitchside.plans.clean`), one row per fixture.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,76 @@ def opponent_adjusted_ratings(clean: DataFrame) -> DataFrame:
         teams.select(*COMPETITION, "row", F.col("row").alias("column"), F.col("matches").alias("value")))
     ratings = solve_groups(saved(matrix, "rating-equations"), teams, COMPETITION)
     return teams.join(ratings, [*COMPETITION, "row"]).select(*COMPETITION, F.col("row").alias("team"), "matches", F.col("x").alias("rating"))
+
+
+#: Newton steps stop once no logarithm moves by more than this.  The error left is its square or less.
+_SETTLED = 0.003
+
+
+def attack_defence_strengths(clean: DataFrame, most_steps: int = 60) -> DataFrame:
+    """Each competition's goals explained by both teams' attack and defence and by home advantage.
+
+    A side's expected goals are ``base`` times its ``attack`` times the opponent's ``defence``,
+    and at home times ``home_factor``.  The numbers are the most likely ones if goals follow
+    Poisson distributions and the logarithms of all numbers a standard normal one, which also
+    settles teams with few matches.  They are found by Newton steps for all competitions at once.
+    """
+    matches = _scored(clean)
+    side = lambda attack, defence, goals, home: F.struct(
+        F.col(attack).alias("attacker"), F.col(defence).alias("defender"), F.col(goals).alias("goals"), F.lit(home).alias("home"))
+    scores = saved(matches.select(*COMPETITION, F.inline(F.array(
+        side("home_team", "away_team", "home_goals", 1.0), side("away_team", "home_team", "away_goals", 0.0)))), "scores")
+    attack, defence = (lambda c: F.concat(F.lit("attack "), c)), (lambda c: F.concat(F.lit("defence "), c))
+    # Start from plain averages: of each venue, and of each team against these.
+    ratio = lambda above, below: F.log((F.sum(above) + 1) / (F.sum(below) + 1))
+    away = 1 - F.col("home")
+    venues = saved(scores.groupBy(*COMPETITION).agg(ratio(F.col("goals") * away, away).alias("base"), ratio(F.col("goals") * F.col("home"), F.col("home")).alias("at_home")), "venues")
+    level = scores.join(venues, COMPETITION).withColumn("level", F.exp(F.when(F.col("home") > 0, F.col("at_home")).otherwise(F.col("base"))))
+    parts = [level.groupBy(*COMPETITION, name(F.col(column)).alias("row")).agg(ratio("goals", "level").alias("x"))
+             for name, column in ((attack, "attacker"), (defence, "defender"))]
+    parts += [venues.select(*COMPETITION, F.lit("base").alias("row"), F.col("base").alias("x")),
+              venues.select(*COMPETITION, F.lit("home").alias("row"), (F.col("at_home") - F.col("base")).alias("x"))]
+    known = reduce(DataFrame.unionByName, parts)
+    known, settled = saved(known, "strengths"), []
+    for _ in range(most_steps):
+        now, right = _equations(scores, known, attack, defence)
+        change = solve_groups(now, right, COMPETITION, precision=0.001)
+        largest = change.groupBy(*COMPETITION).agg(F.max(F.abs("x")).alias("largest"))
+        moved = known.join(change.withColumnRenamed("x", "by"), [*COMPETITION, "row"]).join(largest, COMPETITION)
+        step = F.col("by") / F.greatest(F.col("largest"), F.lit(1.0))  # no logarithm moves by more than 1 at once
+        known = saved(moved.select(*COMPETITION, "row", (F.col("x") + step).alias("x"), (F.col("largest") <= _SETTLED).alias("settled")), "strengths")
+        settled.append(known.where("settled").drop("settled"))
+        known = known.where("not settled").drop("settled")
+        if known.isEmpty():
+            break
+        scores = scores.join(known.select(*COMPETITION).distinct(), COMPETITION, "left_semi")
+    else:
+        raise ArithmeticError(f"some competitions are not settled after {most_steps} steps")
+    found = reduce(DataFrame.unionByName, settled).withColumn("x", F.exp("x"))
+    common = found.where(F.col("row").isin("base", "home")).groupBy(*COMPETITION).agg(
+        F.max(F.when(F.col("row") == "base", F.col("x"))).alias("base"), F.max(F.when(F.col("row") == "home", F.col("x"))).alias("home_factor"))
+    of_team = lambda kind: F.max(F.when(F.col("row").startswith(kind), F.col("x")))
+    teams = found.where(~F.col("row").isin("base", "home")).groupBy(*COMPETITION, F.regexp_replace("row", "^(attack|defence) ", "").alias("team")).agg(
+        of_team("attack ").alias("attack"), of_team("defence ").alias("defence"))
+    played = matches.select(*COMPETITION, F.explode(F.array("home_team", "away_team")).alias("team")).groupBy(*COMPETITION, "team").agg(F.count(F.lit(1)).alias("matches"))
+    return played.join(teams, [*COMPETITION, "team"]).join(common, COMPETITION).select(*COMPETITION, "team", "matches", "attack", "defence", "base", "home_factor")
+
+
+def _equations(scores: DataFrame, known: DataFrame, attack, defence) -> tuple[DataFrame, DataFrame]:
+    """Matrix and right side of a Newton step: second and first derivatives at the ``known`` logarithms."""
+    value = lambda name, column: known.select(*COMPETITION, F.col("row").alias(name), F.col("x").alias(column))
+    common = known.where(F.col("row").isin("base", "home")).groupBy(*COMPETITION).agg(
+        F.max(F.when(F.col("row") == "base", F.col("x"))).alias("x_base"), F.max(F.when(F.col("row") == "home", F.col("x"))).alias("x_home"))
+    rows = scores.select("*", attack(F.col("attacker")).alias("attack"), defence(F.col("defender")).alias("defence"))
+    rows = rows.join(common, COMPETITION).join(value("attack", "x_attack"), [*COMPETITION, "attack"]).join(value("defence", "x_defence"), [*COMPETITION, "defence"])
+    mean = F.exp(F.col("x_base") + F.col("home") * F.col("x_home") + F.col("x_attack") + F.col("x_defence"))
+    parts = F.array(F.lit("base"), F.col("attack"), F.col("defence"))
+    parts = F.when(F.col("home") > 0, F.array_append(parts, F.lit("home"))).otherwise(parts)
+    rows = rows.select(*COMPETITION, "goals", mean.alias("mean"), parts.alias("parts"))
+    slopes = rows.select(*COMPETITION, F.explode("parts").alias("row"), (F.col("goals") - F.col("mean")).alias("value"))
+    own = known.select(*COMPETITION, "row", (-F.col("x")).alias("value"))
+    right = slopes.unionByName(own).groupBy(*COMPETITION, "row").agg(F.sum("value").alias("value"))
+    pairs = rows.select(*COMPETITION, "mean", "parts", F.explode("parts").alias("row")).select(*COMPETITION, "row", F.explode("parts").alias("column"), F.col("mean").alias("value"))
+    pairs = pairs.unionByName(known.select(*COMPETITION, "row", F.col("row").alias("column"), F.lit(1.0).alias("value")))
+    matrix = pairs.groupBy(*COMPETITION, "row", "column").agg(F.sum("value").alias("value"))
+    return saved(matrix, "strength-equations"), right

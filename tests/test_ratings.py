@@ -37,3 +37,38 @@ def test_ratings_equal_the_dense_solution(spark, data_dir, name):
         assert set(got[competition]) == set(teams)
         assert np.abs(ratings - [got[competition][t][1] for t in teams]).max() < 1e-3
         assert [got[competition][t][0] for t in teams] == [sum(t in m[:2] for m in matches) for t in teams]
+
+
+def dense_strengths(matches, teams):
+    """Base, home factor, attack and defence of one competition by plain Newton steps."""
+    n, number = len(teams), {t: i for i, t in enumerate(teams)}
+    rows, goals = np.zeros((2 * len(matches), 2 + 2 * n)), np.zeros(2 * len(matches))
+    for k, (home, away, home_goals, away_goals) in enumerate(matches):
+        rows[2 * k, [0, 1, 2 + number[home], 2 + n + number[away]]] = 1
+        rows[2 * k + 1, [0, 2 + number[away], 2 + n + number[home]]] = 1
+        goals[2 * k:2 * k + 2] = home_goals, away_goals
+    x = np.zeros(2 + 2 * n)
+    for _ in range(100):
+        mean = np.exp(rows @ x)
+        step = np.linalg.solve((rows * mean[:, None]).T @ rows + np.eye(len(x)), rows.T @ (goals - mean) - x)
+        x += step / max(1, np.abs(step).max())
+    assert np.abs(step).max() < 1e-9
+    return np.exp(x)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_strengths_equal_a_dense_fit(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    got = {}
+    for r in jobs.attack_defence_strengths(spark, folder).collect():
+        got.setdefault((r.league, r.season), {})[r.team] = r
+    want = scored_matches(spark, folder)
+    assert set(got) == set(want)
+    for competition, matches in want.items():
+        teams = sorted({t for m in matches for t in m[:2]})
+        assert set(got[competition]) == set(teams)
+        if len(teams) > 300:
+            continue  # too large for the dense fit
+        x, rows = dense_strengths(matches, teams), [got[competition][t] for t in teams]
+        mine = np.array([rows[0].base, rows[0].home_factor, *(r.attack for r in rows), *(r.defence for r in rows)])
+        assert np.abs(mine / x - 1).max() < 5e-4
