@@ -35,6 +35,7 @@ SHARD_IDS = 2_097_152
 END_ID = 2
 
 _SLOTS = 1 << 14
+_RELEARN = 1024  # ids after which a block's frequencies and weights are learned anew
 _ROW = 64  # ids that a search looks at together
 _U = np.uint64
 _SAME_TOP, _SMALL, _SHIFT, _TOP = _U(1 << 48), _U(1 << 32), _U(16), _U(48)
@@ -44,8 +45,8 @@ class _Model:
     """Adaptive predictions for many blocks at once, one lane for each.
 
     The last id after each context is remembered at every step.  Frequencies, and the
-    weight that each order's guesses have earned, are learned anew whenever the blocks
-    have grown fourfold.
+    weight that each order's guesses have earned, are learned anew every 1,024 ids, and more
+    often at a block's start.
     """
 
     def __init__(self, lanes: int, longest: int, vocabulary: int):
@@ -57,10 +58,10 @@ class _Model:
         self.next_one, self.next_two = np.zeros(lanes * _SLOTS, np.int32), np.zeros(lanes * _SLOTS, np.int32)
         self.one = self.two = self.lane * _SLOTS
         self.hits_one, self.hits_two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        #: Where each id's share starts, for all lanes in one rising sequence; and every 64th of these.
-        self.below = np.arange(width) + (self.lane[:, None] << 32)
-        self.below[:, vocabulary + 1:] = (self.lane[:, None] << 32) + 0xFFFFFFFF
-        self.every = self.below[:, ::_ROW].ravel()
+        #: Where each id's share starts; and every 64th of these, for all lanes in one rising sequence.
+        self.below = np.tile(np.arange(width, dtype=np.int32), (lanes, 1))
+        self.below[:, vocabulary + 1:] = 2**31 - 1
+        self.every = (self.below[:, ::_ROW] + (self.lane[:, None] << 32)).ravel()
         self.at, self.learn_at = 0, 64
         self._weigh(vocabulary)
 
@@ -74,19 +75,19 @@ class _Model:
         if self.at == self.learn_at:
             for lane, row in enumerate(self.below):
                 counts = np.bincount(self.seen[:self.at, lane], minlength=self.vocabulary)
-                row[1:self.vocabulary + 1] = np.cumsum(counts * 32 + 1) + row[0]
-            self.every = self.below[:, ::_ROW].ravel()
-            self._weigh(self.below[:, self.vocabulary] & 0xFFFFFFFF)
-            self.learn_at *= 4
+                row[1:self.vocabulary + 1] = np.cumsum(counts * 32 + 1)
+            self.every = (self.below[:, ::_ROW] + (self.lane[:, None] << 32)).ravel()
+            self._weigh(self.below[:, self.vocabulary].astype(np.int64))
+            self.learn_at += min(3 * self.learn_at, _RELEARN)
         self.guess_one, self.guess_two = self.next_one.take(self.one), self.next_two.take(self.two)
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's share of the total starts, and its size."""
         place = self.rows + ids
-        start = self.below.take(place)
+        start = self.below.take(place).astype(np.int64)
         size = self.below.take(place + 1) - start
         self.hit_one, self.hit_two = self.guess_one == ids, self.guess_two == ids
-        start = (start & 0xFFFFFFFF) + self.weight_one * (self.guess_one < ids) + self.weight_two * (self.guess_two < ids)
+        start = start + self.weight_one * (self.guess_one < ids) + self.weight_two * (self.guess_two < ids)
         return start.astype(_U), (size + self.weight_one * self.hit_one + self.weight_two * self.hit_two).astype(_U)
 
     def find(self, point: np.ndarray) -> np.ndarray:
@@ -98,10 +99,9 @@ class _Model:
         swap = self.guess_one > self.guess_two
         for guess, weight in ((np.where(swap, self.guess_two, self.guess_one), np.where(swap, self.weight_two, self.weight_one)),
                               (np.where(swap, self.guess_one, self.guess_two), np.where(swap, self.weight_one, self.weight_two))):
-            last = (self.below.take(self.rows + guess + 1) - 1) - (self.lane << 32)
+            last = self.below.take(self.rows + guess + 1).astype(np.int64) - 1
             point = np.where(point > last, np.maximum(point - weight, last), point)
-        point = point + (self.lane << 32)
-        row = np.searchsorted(self.every, point, "right") - 1
+        row = np.searchsorted(self.every, point + (self.lane << 32), "right") - 1
         return row * _ROW - self.rows + (self.below.reshape(-1, _ROW)[row] <= point[:, None]).sum(1) - 1
 
     def update(self, ids: np.ndarray) -> None:
@@ -208,12 +208,15 @@ def decode(data: bytes, vocabulary: int) -> np.ndarray:
 
 
 class _Pieces(dict):
-    """Numbers for text pieces; new pieces wait in ``pending`` to be tokenized."""
+    """Numbers for text pieces; new pieces wait in ``pending`` to be tokenized.
+
+    A piece is a string if a space comes before it, and a tuple of one string at a text's start.
+    """
 
     def __init__(self):
-        self.pending: list[str] = []
+        self.pending: list[str | tuple[str]] = []
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str | tuple[str]) -> int:
         self[piece] = number = len(self)
         self.pending.append(piece)
         return number
@@ -231,6 +234,7 @@ class Encoder:
     MOST_PIECES, AT_ONCE = 200_000, 5_000
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -252,13 +256,13 @@ class Encoder:
             parts = text.split(" ")
             # A part that is empty or touches white space is next to a run of white space.
             if self.by_piece and "" not in parts and not any(p[0].isspace() or p[-1].isspace() for p in parts):
-                own = [self.pieces["\0" + parts[0]], *map(self.pieces.__getitem__, parts[1:])]
+                own = [self.pieces[parts[0],], *map(self.pieces.__getitem__, parts[1:])]
             else:
-                own = [self.pieces["\0" + text]]
+                own = [self.pieces[text,]]
             numbers.append(np.array(own, np.int64))
             counts.append(len(own))
         for at in range(0, len(self.pieces.pending), self.AT_ONCE):
-            new = [p[1:] if p[:1] == "\0" else " " + p for p in self.pieces.pending[at:at + self.AT_ONCE]]
+            new = [p[0] if isinstance(p, tuple) else " " + p for p in self.pieces.pending[at:at + self.AT_ONCE]]
             own = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             lengths = np.fromiter(map(len, own), np.int64, len(own))
             self.ids.append(np.fromiter((i for x in own for i in x), np.int32, int(lengths.sum())))

@@ -115,7 +115,7 @@ def test_token_ids_equal_the_tokenizer(spark, docs):
     spec = token_files.tokenizer_spec()
     plain = Tokenizer.from_str(spec)
     rows = sorted(((r[0], r[1]) for r in _rows() if r[0]), key=lambda r: r[0])
-    rows += [(100, "a  b \n c\n\n d <|endoftext|> e"), (101, " x ")]
+    rows += [(100, "a  b \n c\n\n d <|endoftext|> e"), (101, " x "), (102, "foo \0"), (103, "\0bar \0bar"), (104, "\0")]
     read = token_files.read_token_ids(token_files.write_token_ids(spark.createDataFrame(rows, "doc_id int, text string"), spec), spec)
     got, start = {r.id: r for r in read.collect()}, 0
     for i, text in rows:
