@@ -330,3 +330,14 @@ def test_outlines_never_differ_by_more_than_the_texts():
         for b in range(len(texts)):
             apart = sum(int(x).bit_count() for x in (bits[a] ^ bits[b]).view("uint64"))
             assert apart <= len(own[a] ^ own[b]) and (a != b or apart == 0)
+
+
+def test_pipeline_keeps_columns_with_names_of_its_own(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    names = ["copies", "group", "row_key", "_row_key", "times", "copy", "row", "kept"]
+    rows = [(i, _prose(i, 80), "en", f"s{i % 2}", *range(len(names))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    spark.createDataFrame([(1, "none of these words")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path)).collect()
+        assert got and {tuple(r) for r in got} <= set(rows), name
