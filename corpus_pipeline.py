@@ -2,7 +2,7 @@
 
 Each stage takes what its predecessor kept, written as Parquet and read back.  All but the
 last return the columns of the documents table.  They decide row by row, also where ids are
-null or repeated.
+null or repeated.  Further columns pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,42 +18,52 @@ from pitchside.llm.tables import documents, saved
 from pitchside.llm.token_files import read_token_ids, tokenizer_spec, write_token_ids
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key ``_row`` that only exact copies of a row share.  Keys sort by id, null last."""
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as a column has that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that only exact copies of a row share, and its name.  Keys sort by id, null last."""
     content = [x for c in docs.columns for x in (F.col(c), F.col(c).isNull())]
-    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*content).alias("content")))
+    key = _free_name(docs, "row_key")
+    return docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*content).alias("content"))), key
 
 
 def keep_ordinary(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    rows = _keyed(docs)
-    rejected = judge_documents(rows, doc_id="_row").where("not kept").select("_row")
-    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
+    rows, key = _keyed(docs)
+    rejected = judge_documents(rows, doc_id=key).where("not kept").select(key)
+    return rows.join(rejected, key, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the least id, of each group of near-duplicates; exact copies of a row become one."""
-    rows = _keyed(docs)
-    groups = group_near_duplicates(rows, doc_id="_row")
-    kept = rows.join(groups.where(F.col("_row") == F.col("group")).select("_row"), "_row", "left_semi")
-    repeated = groups.groupBy("_row").count().where("count > 1").select("_row")
+    rows, key = _keyed(docs)
+    groups = group_near_duplicates(rows, doc_id=key)
+    kept = rows.join(groups.where(F.col(key) == F.col("group")).select(key), key, "left_semi")
+    repeated = groups.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
     whole = F.struct(*(F.col(c) for c in docs.columns))
-    single = kept.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.max(whole).alias("row")).select("row.*")
-    return kept.join(repeated, "_row", "left_anti").select(*docs.columns).unionAll(single)
+    single = kept.join(repeated, key, "left_semi").groupBy(key).agg(F.max(whole).alias("row")).select("row.*")
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionAll(single)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    rows = _keyed(docs)
-    leaks = find_benchmark_items(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), doc_id="_row").select("_row")
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    rows, key = _keyed(docs)
+    leaks = find_benchmark_items(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), doc_id=key).select(key)
+    return rows.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the source mixture takes them."""
-    rows = _keyed(docs)
-    mixed = mix_sources(rows, doc_id="_row").where("copies > 0").select("_row", "copies")
-    return rows.join(mixed, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows, key = _keyed(docs)
+    times, copy = _free_name(docs, "times"), _free_name(docs, "copy")
+    mixed = mix_sources(rows, doc_id=key).where("copies > 0").select(key, F.col("copies").alias(times))
+    return rows.join(mixed, key).withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
