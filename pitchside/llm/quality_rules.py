@@ -21,8 +21,6 @@ from pitchside.llm.words import SPACES, WORD
 STATISTICS = {"word_length": 0.08, "symbols": 0.05, "capitals": 0.05, "repeats": 0.08}
 #: Share of a group's documents that fit its centre, and the refits.
 CORE_SHARE, REFITS = 0.75, 4
-#: Groups with fewer documents are judged with the small groups of their language.
-LEAST_GROUP = 200
 #: Squared distance, in units where an ordinary document's median is that of four normal variables, beyond which a document goes.
 FARTHEST = 60.0
 MEDIAN = 3.357
@@ -89,7 +87,8 @@ def robust_centres(points: DataFrame, floors: list[float]) -> DataFrame:
         (F.col(f"s_{i}") if i == j else F.lit(0.0)).alias(f"l_{i}_{j}") for i in range(size) for j in range(i + 1))), "centres")
     for _ in range(REFITS):
         placed = points.join(fit, "group").select("group", *(f"x_{i}" for i in range(size)), _distance(size).alias("d"))
-        core = placed.join(placed.groupBy("group").agg(median("d", CORE_SHARE).alias("most")), "group").where("d <= most")
+        nearest = saved(placed.groupBy("group").agg(median("d", CORE_SHARE).alias("most")), "core-limits")
+        core = placed.join(nearest, "group").where("d <= most")
         moments = core.groupBy("group").agg(*(F.avg(f"x_{i}").alias(f"m_{i}") for i in range(size)), *(
             (F.covar_pop(f"x_{i}", f"x_{j}") + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i in range(size) for j in range(i + 1)))
         fit = saved(moments.select("group", *(f"m_{i}" for i in range(size)), *(v.alias(k) for k, v in _spread(size).items())), "centres")
@@ -114,10 +113,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     values = [F.log(share("word_chars")), F.log1p(5 * share("n_symbols")), F.log1p(2 * share("n_capitals")), F.sqrt(share("n_repeat_words"))]
     stats = saved(rows.withColumn("base_failed", failed).select(
         "*", *(F.when(~F.col("base_failed"), v).alias(f"x_{i}") for i, v in enumerate(values))), "text-statistics")
-    key = lambda *cols: F.to_json(F.struct(*cols))
-    judged = stats.where("not base_failed")
-    small = judged.groupBy(key("lang", "source").alias("own")).agg(F.count("*").alias("n")).where(F.col("n") < LEAST_GROUP).select("own", F.lit(True).alias("small"))
-    stats = stats.withColumn("own", key("lang", "source")).join(small, "own", "left").withColumn("group", F.when(F.col("small"), key("lang")).otherwise(F.col("own")))
+    stats = stats.withColumn("group", F.to_json(F.struct("lang", "source")))
     centres = saved(robust_centres(stats.where("not base_failed").select("group", *(f"x_{i}" for i in range(len(values)))), list(STATISTICS.values())), "fits")
     distance = F.when(~F.col("base_failed"), _distance(len(values)) / F.col("unit"))
     return stats.join(centres, "group", "left").withColumn("distance", distance).select(
