@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_cutoff, season_code
 from pitchside.operators import form, rates, sides, tallies
-from pitchside.plans import clean, history, names, profiles, ratings, refresh, reports, timelines
+from pitchside.plans import clean, fixtures, forecasts, history, names, profiles, ratings, refresh, reports, timelines
 from pitchside.plans import standings as plan
 from pitchside.rules import CONVENTIONAL_RULES, GOAL_DIFFERENCE_RULES
-from pitchside.sources import deliveries, feed, store
+from pitchside.sources import deliveries, feed, store, versions
 from pitchside.sources.archive import FEED_LINES, RESULT_UPDATES, read_cutoffs, read_results, read_table, table_path
 from pitchside.streaming import live
 
@@ -320,6 +320,14 @@ def attack_defence_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.attack_defence_strengths(_clean(spark, tables_dir))
 
 
+def missing_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fixtures.missing_fixtures(_clean(spark, tables_dir), read_results(spark, tables_dir))
+
+
+def match_outcome_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.match_outcome_forecasts(_clean(spark, tables_dir))
+
+
 def head_to_head_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.head_to_head_record(read_results(spark, tables_dir))
 
@@ -364,6 +372,12 @@ def merge_feed_deliveries(spark: SparkSession, tables_dir: str, folder: str | No
     return deliveries.apply_deliveries(_lines(spark, tables_dir), folder)
 
 
+def fixture_versions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the fixture history in ``folder`` (by default a new one) up to date; return all of it."""
+    folder = folder or store.fresh_folder(spark, "fixture_versions")
+    return versions.update_history(_lines(spark, tables_dir), folder)
+
+
 def ingest_match_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the typed archive from the deliveries, write it and its quarantine, read it back."""
     lines = _lines(spark, tables_dir)
