@@ -31,31 +31,51 @@ NOTICES = {
         "Released under the MIT License.",
         "Licensed under the MIT License. See the LICENSE file in the project root for details.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "The MIT License (MIT)",
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
     ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
+        "Apache License Version 2.0, January 2004",
+        "Apache License",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Licensed under the GNU General Public License as published by the Free Software Foundation",
+        "GNU General Public License Version 3, 29 June 2007",
+        "GNU General Public License",
+        "You should have received a copy of the GNU General Public License along with this program.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "BSD 3-Clause License",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "creative_commons": [
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work. CC0",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ],
     "mozilla": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Released under the Mozilla Public License 2.0.",
+        "Mozilla Public License Version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     UNKNOWN: [
         "All rights reserved.",
@@ -73,6 +93,8 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
         "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the warranties of merchantability",
+        "SPDX-License-Identifier: {}",
         "This software is proprietary and confidential.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
@@ -86,8 +108,15 @@ OTHER_SENTENCES = [
     "Permission to enter the building was granted by the owner.", "The software was distributed to all members of the public.",
     "This work is part of a larger series about public life.", "The general public may visit the foundation on Sundays.",
     "The doctor was licensed under the old act.", "The prisoners were released under the new rules of the court.", "All seats are reserved.",
-    "Grain was distributed under the terms of the treaty.", "Human rights are the subject of all her books.",
+    "Grain was distributed under the terms of the treaty.",
+    "Human rights are the subject of all her books.",
 ]
+#: Sentences that only mention a licence by one of these titles.
+MENTIONS = [
+    "Most students in the survey had heard of the {} before.", "She explained how the {} differs from older ones.", "Courts have ruled on the {} several times.",
+    "He likes the {} because it is short.", "The {} was written in the last century.", "Nobody at the meeting wanted to talk about the {} again.",
+]
+TITLES = ["MIT License", "Apache License", "GNU General Public License", "BSD License", "Mozilla Public License", "Creative Commons License"]
 FAMILIES = ["none", *NOTICES]
 #: Corpus lines that the model learns as ordinary text, the documents they come from, and variants of each notice.
 CORPUS_LINES, CORPUS_DOCS, VARIANTS = 1000, 200, 40
@@ -122,6 +151,7 @@ class LicenceModel:
         self.filter = np.zeros(1 << 16, bool)
         self.filter[self.known & np.uint64(0xFFFF)] = True
         self.families = np.array([f for f, _ in notices])
+        self.reach = 2 * max(len(n.split()) for _, n in notices)
         self.pairs = np.zeros((len(notices), len(self.known)), bool)  # word pairs of each notice
         for row, own in zip(self.pairs, parts):
             for part in own:
@@ -129,20 +159,29 @@ class LicenceModel:
                 row[np.searchsorted(self.known, hashes[last == first + 1])] = True
         held = np.array([self.pairs[self.families == f].any(0) for f in range(len(FAMILIES))])
         self.own = held & (held.sum(0) == 1)  # word pairs that only one family has
-        plain = np.ones(len(ordinary), bool)
-        plain[[first for first, *_ in self._candidates(pa.array(ordinary, pa.string()), np.arange(len(ordinary)))]] = False
+        plain = ~self._resembling(pa.array(ordinary, pa.string()))
         self._fit(*self._examples([x for x, keep in zip(ordinary, plain) if keep], random.Random(seed)), np.random.default_rng(seed))
 
+    def _resembling(self, lines) -> np.ndarray:
+        """Whether each line holds most word pairs of a notice."""
+        words, counts = _words(lines)
+        first, _, place = self.features(words, counts)
+        held = np.zeros((len(counts), len(self.known)), np.float32)
+        held[np.repeat(np.arange(len(counts)), counts)[first], place] = 1
+        return (held @ self.pairs.T >= LEAST_MATCH * self.pairs.sum(1)).any(1)
+
     @staticmethod
     def _examples(ordinary: list[str], draw: random.Random) -> tuple[pa.Array, np.ndarray]:
         """Ordinary texts and variants of all notices, with the number of their family."""
-        texts = OTHER_SENTENCES * (VARIANTS // 2) + ordinary
+        mentions = [m.format(title) for m in MENTIONS for title in TITLES]
+        texts = (OTHER_SENTENCES + mentions) * (VARIANTS // 2) + ordinary
         labels = [0] * len(texts)
         for label, notices in enumerate(NOTICES.values(), 1):
             for notice in notices:
                 for k in range(VARIANTS):
                     words = [w for w in notice.replace("{}", draw.choice(OTHER_NAMES)).split() if k == 0 or draw.random() > 0.1]
-                    around = draw.choice(ordinary or OTHER_SENTENCES).split()[:draw.randint(0, 40) if k % 2 else 0]
+                    # A bare title is a notice only if it stands alone.
+                    around = draw.choice(ordinary or OTHER_SENTENCES).split()[:draw.randint(0, 40) if k % 2 and notice not in TITLES else 0]
                     texts.append(" ".join(words + around))
                     labels.append(label)
         return pa.array(texts), np.array(labels)
@@ -178,33 +217,32 @@ class LicenceModel:
         e = np.exp(scores - scores.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
-    def _windows(self, at: np.ndarray, pairs: np.ndarray, line: np.ndarray, paragraph: np.ndarray) -> set[tuple[int, int]]:
-        """First and last line of all places that hold most word pairs of some notice.
+    def _windows(self, first: np.ndarray, last: np.ndarray, place: np.ndarray, counts: np.ndarray, paragraph: np.ndarray) -> np.ndarray:
+        """First and last line of all places that the model takes for a notice of some kind.
 
-        ``at`` has the first word of each known pair, ``line`` the line of each word and
-        ``paragraph`` the paragraph of each line.  Over several lines, the pairs must lie
-        within twice the length of the notice.
+        ``first`` and ``last`` have the first and last word of each known n-gram, ``counts`` the
+        words of each line and ``paragraph`` its paragraph.  Places of several lines begin and end
+        with lines that have known n-grams, and are at most twice as long as the longest notice.
         """
-        windows, size = set(), len(self.known)
-        for notice in self.pairs:
-            own = np.flatnonzero(notice[pairs])
-            need, reach = LEAST_MATCH * notice.sum(), 2 * notice.sum() + NGRAMS
-            pos, pair = at[own], pairs[own]
-            begin, end = line[pos], line[pos + 1]
-            inside = begin == end
-            numbers, held = np.unique(np.unique(begin[inside] * size + pair[inside]) // size, return_counts=True)
-            windows.update((n, n) for n in numbers[held >= need].tolist())
-            after = np.searchsorted(pos, pos + reach, "right")
-            for i in np.flatnonzero((after - np.arange(len(pos)) >= need) & (end[after - 1] > begin)):
-                seen = set()
-                for j in range(i, after[i]):
-                    if paragraph[end[j]] != paragraph[begin[i]]:
-                        break
-                    if pair[j] not in seen:
-                        seen.add(pair[j])
-                        if len(seen) >= need and end[j] > begin[i]:
-                            windows.add((int(begin[i]), int(end[j])))
-        return windows
+        ends = np.cumsum(counts)
+        begins = ends - counts
+        weights = self.weights[place]
+        total = lambda order: np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(weights[order], 0)])
+        by_last = np.argsort(last, kind="stable")
+        before = total(slice(None))[np.searchsorted(first, begins)]
+        until = total(by_last)[np.searchsorted(last[by_last], ends)]
+        known = np.searchsorted(first, ends) > np.searchsorted(first, begins)
+        found, begin, lines = [], np.flatnonzero(known), 0
+        while len(begin):
+            end = begin + lines
+            words = ends[end] - begins[begin]
+            scores = self.weights[-1] + (until[end] - before[begin]) / np.sqrt(words)[:, None]
+            notice = known[end] & (self._chances(scores * self.sharpness)[:, 0] <= 1 - LEAST_PROBABILITY)
+            found.append(np.stack([begin, end], 1)[notice])
+            lines += 1
+            begin = begin[(words < self.reach) & (begin + lines < len(counts))]
+            begin = begin[paragraph[begin + lines] == paragraph[begin]]
+        return np.concatenate(found) if found else np.empty((0, 2), np.int64)
 
     def _candidates(self, lines, docs: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, float]]:
         """Neighbouring lines that may be a notice: first and last line, known n-grams and scale."""
@@ -215,8 +253,7 @@ class LicenceModel:
         first, last, place = self.features(words, np.bincount(paragraph, counts).astype(np.int64))
         order = np.argsort(first, kind="stable")
         first, last, place = first[order], last[order], place[order]
-        pair = self.pairs.any(0)[place]
-        for a, b in sorted(self._windows(first[pair], place[pair], np.repeat(np.arange(len(counts)), counts), paragraph)):
+        for a, b in self._windows(first, last, place, counts, paragraph).tolist():
             begin, end = ends[a] - counts[a], ends[b]
             own = slice(*np.searchsorted(first, [begin, end]))
             yield a, b, np.unique(place[own][last[own] < end]), 1 / np.sqrt(end - begin)
@@ -224,22 +261,20 @@ class LicenceModel:
     def _judge(self, grams: np.ndarray, scale: float) -> tuple[int, float, float, int]:
         """Family (0 if it is no notice), probability, template match and pairs of the template in one text.
 
-        A listed family needs a word pair that only its notices have.  A text is of an
-        unknown family only if no listed one fits.
+        The family is the likeliest one that a template confirms.  A listed family also needs a
+        word pair that only its notices have, and goes before the unknown one.
         """
+        chances = self._chances((self.weights[-1] + self.weights[grams].sum(0) * scale)[None] * self.sharpness)[0]
+        if 1 - chances[0] < LEAST_PROBABILITY:
+            return 0, float(chances[0]), 0.0, 0
         held = self.pairs[:, grams].sum(1)
         matches = held / self.pairs.sum(1)
         best = np.array([matches[self.families == f].max(initial=0) for f in range(len(FAMILIES))])
-        fits = (best >= LEAST_MATCH) & self.own[:, grams].any(1)
-        unknown = FAMILIES.index(UNKNOWN)
+        fits, unknown = (best >= LEAST_MATCH) & self.own[:, grams].any(1), FAMILIES.index(UNKNOWN)
         fits[unknown] = False
-        fits[unknown] = best[unknown] >= LEAST_MATCH and not fits.any()
-        fits[0] = True
-        scores = (self.weights[-1] + self.weights[grams].sum(0) * scale) * self.sharpness
-        chances = self._chances(np.where(fits, scores, -np.inf)[None])[0]
-        family = int(chances.argmax())
+        family = int(np.where(fits, chances, 0).argmax()) or (unknown if best[unknown] >= LEAST_MATCH else 0)
         most = held[(self.families == family) & (matches >= LEAST_MATCH)].max(initial=0)
-        return family if chances[family] >= LEAST_PROBABILITY else 0, float(chances[family]), float(best[family]), int(most)
+        return family, float(chances[family]), float(best[family]), int(most)
 
     def predict(self, lines, docs: np.ndarray) -> list[tuple[int, int, str, float, float]]:
         """First line, last line, family, probability and template match of each notice.

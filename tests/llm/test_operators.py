@@ -200,6 +200,22 @@ def test_licences_of_no_listed_family_are_unknown(spark):
     assert len(found) == 304
 
 
+def test_common_notices_are_found_and_mentions_are_not(spark):
+    notices = {
+        "MIT License": "mit", "SPDX-License-Identifier: Apache-2.0": "apache", "GNU GENERAL PUBLIC LICENSE": "gpl", "SPDX-License-Identifier: ISC": "unknown",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.': "unknown",
+        "Neither the name of Foo nor the names of its contributors may be used to endorse or promote products derived from this software.": "bsd",
+        "To the extent possible under law, Jane Roe has waived all copyright and related or neighboring rights to this work.": "creative_commons",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "creative_commons",
+    }
+    # Made-up sentences that speak of the same things.
+    mentions = ["In his lecture the professor praised the MIT License for being short.", "The name of the author may be used in products.",
+                "The history of the GNU General Public License begins in 1989.", "We studied at MIT under a license from the city."]
+    rows = list(enumerate([*notices, *mentions])) + [(99, _prose(80, 400))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found} == set(enumerate(notices.values())) and len(found) == len(notices)
+
+
 @pytest.mark.parametrize("width", [30, 72, 80, 400])
 def test_wrapped_licences_are_found_whole(spark, width):
     notices = {
