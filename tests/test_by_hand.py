@@ -50,3 +50,10 @@ def test_position_moves_between_tables(spark):
     moves = timelines.position_moves(spark.createDataFrame(tables, "league string, season string, as_of date, team string, position long"))
     assert {tuple(r)[2:] for r in moves.collect()} == {
         (DAYS[0], "Ash", 3, None, None), (DAYS[2], "Ash", 1, 3, 2), (DAYS[4], "Ash", 2, 1, -1), (DAYS[4], "Birch", 1, None, None)}
+
+
+def test_venue_standings(matches):
+    rows = reports.venue_standings(matches.where("league = 'L1' and result is not null")).collect()
+    assert {tuple(r)[2:] for r in rows} == {
+        ("H", 1, "Ash", "1-1-0", 2, 3, 1.5, 2, 1), ("H", 2, "Birch", "0-0-1", 1, 1, 1.0, 1, 1),
+        ("A", 1, "Cedar", "1-0-0", 1, 3, 3.0, 1, 0), ("A", 2, "Ash", "0-0-1", 1, 1, 1.0, 1, 1), ("A", 3, "Birch", "0-1-0", 1, 0, 0.0, 0, 2)}
