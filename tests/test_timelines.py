@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.sides import team_matches
 from pitchside.plans.standings import standings
-from pitchside.plans.timelines import leader_timeline, matchday_standings, running_totals, standings_at_dates
+from pitchside.plans.timelines import leader_timeline, matchday_standings, running_totals, standings_at_dates, tables_before_matches
 from tests.conftest import make_results
 
 
@@ -66,6 +66,17 @@ def test_tables_are_not_moved_once_written_out(spark, capsys):
         assert found and "Exchange" not in written_out
 
 
+def test_tables_before_matches_hold_only_teams_that_play_next(spark):
+    first, second, third = (dt.date(1999, 8, d) for d in (1, 8, 15))
+    m = make_results(spark, [
+        (1, "L", "1999/00", first, "A", "B", 1, 0, "H"), (2, "L", "1999/00", first, "C", "D", 1, 0, "H"),
+        (3, "L", "1999/00", second, "B", "A", 1, 0, "H"), (4, "L", "1999/00", second, "D", "C", 3, 0, "H"),
+        (5, "L", "1999/00", third, "A", "C", 1, 0, "H"),
+    ])
+    got = {(r.as_of, r.team, r.position) for r in tables_before_matches(m).collect()}
+    assert got == {(dt.date(1999, 8, 14), "A", 2), (dt.date(1999, 8, 14), "C", 4)}
+
+
 def test_running_totals_brute_force(spark, data_dir):
     m = spark.read.parquet(f"{data_dir}/odd/results.parquet")
     got = running_totals(team_matches(m))
