@@ -60,7 +60,7 @@ def test_tables_are_not_moved_once_written_out(spark, capsys):
     """Rows are exchanged as matches, never as the many table lines that each of them gives."""
     day = dt.date(1999, 8, 1)
     m = make_results(spark, [(1, "L", "1999/00", day, "A", "B", 1, 0, "H"), (2, "L", "1999/00", day, "B", "A", 3, 0, "H")])
-    for tables in (matchday_standings(m), standings_at_dates(m, m.selectExpr("league", "season", "match_date as as_of"))):
+    for tables in (matchday_standings(m), leader_timeline(matchday_standings(m)), standings_at_dates(m, m.selectExpr("league", "season", "match_date as as_of"))):
         tables.explain()
         written_out, found, _ = capsys.readouterr().out.partition("Generate explode(")
         assert found and "Exchange" not in written_out
