@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 from pitchside import jobs
 from pitchside.operators.linked import linked_sets
 from pitchside.plans.clean import clean_matches, unusable_matches
+from pitchside.plans.fixtures import missing_fixtures
 from pitchside.plans.forecasts import match_outcome_forecasts
 from pitchside.sources import feed, store, versions
 from pitchside.sources.archive import read_results, read_table
 
 
+@pytest.mark.parametrize("most_links", [1000, 2, 0])  # all groups in one task each, one of them, none
+def test_linked_sets_are_the_same_for_large_groups(spark, most_links):
+    links = [("x", "c", "b"), ("x", "d", "c"), ("x", "f", "e"), ("y", "b", "a"), ("y", "c", "c")]
+    got = linked_sets(spark.createDataFrame(links, "g string, a string, b string"), ["g"], most_links)
+    assert sorted(tuple(r) for r in got.select("g", "node", "linked_set").collect()) == [
+        ("x", "b", "b"), ("x", "c", "b"), ("x", "d", "b"), ("x", "e", "e"), ("x", "f", "e"), ("y", "a", "a"), ("y", "b", "a"), ("y", "c", "c")]
+
+
+def test_missing_fixtures_send_no_team_names_to_the_driver(spark, data_dir):
+    clean = store.saved(clean_matches(read_results(spark, os.path.join(data_dir, "sf0.001"))), "clean")
+    none = spark.createDataFrame([], read_results(spark, os.path.join(data_dir, "sf0.001")).schema)
+    plan = missing_fixtures(clean, none)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "linked_set" not in "".join(x for x in plan.splitlines() if "Broadcast" in x)
+
+
 def test_linked_sets_follow_long_chains(spark):
     chain = [("x", f"n{i:03}", f"n{i + 1:03}") for i in range(40)]
     links = [*chain[::-1], ("x", "z1", "z2"), ("y", "n001", "n000"), ("y", "n001", "n001")]
