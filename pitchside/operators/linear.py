@@ -1,6 +1,7 @@
-"""Least-squares solutions for many groups at once, by conjugate gradients over tables.
+"""Least-squares solutions for many groups at once, by conjugate gradients.
 
-Each group, such as a competition, has its own symmetric system ``matrix * x = right``.  The
+:func:`conjugate_gradients` solves groups that one task holds whole, and :func:`solve_groups`
+groups of any size over tables.  There, each group, such as a competition, has its own symmetric system ``matrix * x = right``.  The
 matrix is a table of its non-zero entries.  One step multiplies it by a vector (a join and a
 partially aggregated sum), so a group of any size spreads over all tasks, and all groups
 advance together.  Groups that are solved leave the table.
@@ -8,15 +9,42 @@ advance together.  Groups that are solved leave the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.sources.store import saved
 
 
+def conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray], right: np.ndarray, group: np.ndarray, precision: float = 1e-8, most_steps: int = 20_000,
+) -> np.ndarray:
+    """The shortest ``x`` with ``product(x) = right``, where the error left of each group's
+    equations is at most ``precision`` times their right side.
+
+    ``group`` numbers the group of each unknown.  ``product`` multiplies by a symmetric matrix
+    without entries between groups.
+    """
+    total = lambda v: np.bincount(group, v)
+    ratio = lambda a, b: np.divide(a, b, out=np.zeros(len(a)), where=b > 0)
+    x, r, p = np.zeros(len(right)), right.astype(float), right.astype(float)
+    size = left = total(r * r)
+    for _ in range(most_steps):
+        open_ = left > precision**2 * size
+        if not open_.any():
+            return x
+        q = product(p)
+        step = ratio(left * open_, total(p * q))[group]
+        x, r = x + step * p, r - step * q
+        after = total(r * r)
+        p = r + ratio(after, left)[group] * p
+        left = after
+    raise ArithmeticError(f"some groups are not solved after {most_steps} steps")
+
+
 def solve_groups(matrix: DataFrame, right: DataFrame, groups: Sequence[str], precision: float = 1e-8, most_steps: int = 2000) -> DataFrame:
     """``groups``, ``row`` and ``x``, where the error left of each group's equations is at most
     ``precision`` times their right side.

@@ -7,16 +7,28 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.linear import solve_groups
+from pitchside.operators.dealt import MOST_ROWS, numbered_ends, on_whole_groups
+from pitchside.operators.linear import conjugate_gradients, solve_groups
 from pitchside.rules import COMPETITION
 from pitchside.sources.store import saved
 
 
+_SIDES = ("home_team", "away_team")
+_KEYS = "league string, season string, team string, matches long"
+
+
 def _scored(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
+    scored = clean.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
+    return scored.select(*COMPETITION, *_SIDES, "home_goals", "away_goals")
+
+
+def _goals(matches: pa.Table) -> list[np.ndarray]:
+    return [matches[c].to_numpy().astype(float) for c in ("home_goals", "away_goals")]
 
 
 def opponent_adjusted_ratings(clean: DataFrame) -> DataFrame:
@@ -44,15 +56,67 @@ def opponent_adjusted_ratings(clean: DataFrame) -> DataFrame:
 _SETTLED = 0.003
 
 
-def attack_defence_strengths(clean: DataFrame, most_steps: int = 60) -> DataFrame:
+#: In one task, they stop once the slope is this small.  No logarithm is then further off, as the
+#: normal distributions alone bend the function by 1 in every direction.
+_SLOPE = 2e-5
+
+
+def attack_defence_strengths(clean: DataFrame, most_steps: int = 60, most_matches: int = MOST_ROWS) -> DataFrame:
     """Each competition's goals explained by both teams' attack and defence and by home advantage.
 
     A side's expected goals are ``base`` times its ``attack`` times the opponent's ``defence``,
     and at home times ``home_factor``.  The numbers are the most likely ones if goals follow
     Poisson distributions and the logarithms of all numbers a standard normal one, which also
-    settles teams with few matches.  They are found by Newton steps for all competitions at once.
+    settles teams with few matches.  They are found by Newton steps for many competitions at once:
+    those of up to ``most_matches`` matches whole in one task each, and larger ones over all tasks.
     """
-    matches = _scored(clean)
+    schema = f"{_KEYS}, attack double, defence double, base double, home_factor double"
+    strengths, large = on_whole_groups(_scored(clean), COMPETITION, lambda matches: _strengths(matches, most_steps), schema, most_matches)
+    return strengths if large is None else strengths.unionByName(_strengths_by_tables(large, most_steps))
+
+
+def _strengths(matches: pa.Table, most_steps: int) -> pa.Table:
+    home, away, teams, competition = numbered_ends(matches, COMPETITION, _SIDES, "team")
+    attacker, defender, goals = np.concatenate([home, away]), np.concatenate([away, home]), np.concatenate(_goals(matches))
+    at_home, of = np.repeat([1.0, 0.0], len(matches)), competition[attacker]
+    n, k = len(teams), competition.max() + 1
+    # Unknown logarithms: each competition's base and home factor, each team's attack and defence.
+    group = np.concatenate([np.arange(k), np.arange(k), competition, competition])
+    cuts = [k, 2 * k, 2 * k + n]
+
+    def level(x: np.ndarray) -> np.ndarray:
+        base, factor, attack, defence = np.split(x, cuts)
+        return base[of] + at_home * factor[of] + attack[attacker] + defence[defender]
+
+    def totals(v: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(of, v, k), np.bincount(of, v * at_home, k), np.bincount(attacker, v, n), np.bincount(defender, v, n)])
+
+    # Start from plain averages: of each venue, and of each team against these.
+    ratio = lambda number, above, below, size: np.log((np.bincount(number, above, size) + 1) / (np.bincount(number, below, size) + 1))
+    base, there = ratio(of, goals * (1 - at_home), 1 - at_home, k), ratio(of, goals * at_home, at_home, k)
+    usual = np.exp(np.where(at_home > 0, there[of], base[of]))
+    x = np.concatenate([base, there - base, ratio(attacker, goals, usual, n), ratio(defender, goals, usual, n)])
+    for _ in range(most_steps):
+        mean = np.exp(level(x))
+        slope = totals(goals - mean) - x
+        unsettled = np.bincount(group, slope * slope) > _SLOPE**2
+        if not unsettled.any():
+            break
+        change = conjugate_gradients(lambda v: totals(mean * level(v)) + v, slope * unsettled[group], group, precision=0.001)
+        largest = np.ones(k)
+        np.maximum.at(largest, group, np.abs(change))
+        x += change / largest[group]  # no logarithm moves by more than 1 at once
+    else:
+        raise ArithmeticError(f"some competitions are not settled after {most_steps} steps")
+    base, factor, attack, defence = np.split(np.exp(x), cuts)
+    columns = {"matches": np.bincount(attacker), "attack": attack, "defence": defence, "base": base[competition], "home_factor": factor[competition]}
+    for name, values in columns.items():
+        teams = teams.append_column(name, pa.array(values))
+    return teams
+
+
+def _strengths_by_tables(matches: DataFrame, most_steps: int) -> DataFrame:
+    """Strengths in competitions of any size."""
     side = lambda attack, defence, goals, home: F.struct(
         F.col(attack).alias("attacker"), F.col(defence).alias("defender"), F.col(goals).alias("goals"), F.lit(home).alias("home"))
     scores = saved(matches.select(*COMPETITION, F.inline(F.array(

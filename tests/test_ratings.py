@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pitchside import jobs
+from pitchside.plans import ratings
 from pitchside.plans.clean import clean_matches
 from pitchside.sources.archive import read_results
 
@@ -72,3 +73,32 @@ def test_strengths_equal_a_dense_fit(spark, data_dir, name):
         x, rows = dense_strengths(matches, teams), [got[competition][t] for t in teams]
         mine = np.array([rows[0].base, rows[0].home_factor, *(r.attack for r in rows), *(r.defence for r in rows)])
         assert np.abs(mine / x - 1).max() < 5e-4
+
+
+_CLEAN = "league string, season string, home_team string, away_team string, home_goals int, away_goals int"
+
+
+def made_up_matches(spark, competitions):
+    """Round robins of six teams in two groups that never meet, with invented scores."""
+    draw = np.random.default_rng(3)
+    rows = [("L", f"{c:04}", f"T{a}", f"T{b}", *map(int, draw.poisson(1.4, 2)))
+            for c in range(competitions) for a in range(6) for b in range(6) if a != b and a % 2 == b % 2]
+    return spark.createDataFrame(rows, _CLEAN)
+
+
+@pytest.mark.parametrize("name", ["attack_defence_strengths"])
+def test_large_competitions_give_the_same_numbers(spark, name):
+    clean = made_up_matches(spark, 2).where("season = '0000' or home_team != 'T1'")  # 12 and 10 matches
+    whole, spread = (getattr(ratings, name)(clean, most_matches=most).orderBy("season", "team").collect() for most in (12, 10))
+    assert [r[:4] for r in whole] == [r[:4] for r in spread] and len(whole) == 12
+    assert np.allclose([r[4:] for r in whole], [r[4:] for r in spread], atol=1e-4)
+
+
+@pytest.mark.parametrize("name", ["attack_defence_strengths"])
+def test_solving_takes_a_fixed_number_of_jobs(spark, name):
+    clean = made_up_matches(spark, 40)
+    spark.sparkContext.setJobGroup(name, "solve")
+    assert getattr(ratings, name)(clean).count() == 240
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < jobs_run <= 12
