@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators.sides import team_matches
@@ -49,10 +49,30 @@ def store_sketches(matches: DataFrame, folder: str) -> None:
 def era_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Matches, median and 90th percentile of goals for every span of a league's seasons, from stored sketches."""
     seasons = store.read_latest(spark, folder, spark.createDataFrame([], _SKETCHES).schema)
-    first, last = (seasons.select("league", F.col("season").alias(name)) for name in ("first_season", "last_season"))
-    spans = first.join(last, "league").where(F.col("first_season") <= F.col("last_season"))
-    within = F.col("season").between(F.col("first_season"), F.col("last_season"))
-    merged = spans.join(seasons, "league").where(within).groupBy("league", "first_season", "last_season").agg(
-        F.sum("matches").alias("matches"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
-    quantile = lambda share: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("double")
-    return merged.select("league", "first_season", "last_season", "matches", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
+    own = seasons.groupBy("league").agg(F.sort_array(F.collect_list(F.struct("season", "matches", "sketch"))).alias("seasons"))
+    from_first = F.transform(F.sequence(F.lit(1), F.size("seasons")), lambda i: _spans(F.slice("seasons", i, F.size("seasons"))))
+    return own.select("league", F.inline(F.flatten(from_first)))
+
+
+_SPANS = "array<struct<first_season:string,last_season:string,matches:bigint,p50:double,p90:double>>"
+
+
+def _spans(seasons: Column) -> Column:
+    """The spans that start with the first of a league's ``seasons``.
+
+    Each season's sketch is merged into that of the seasons before it, so a sketch is read once
+    for each start, and none leaves the row of its league.
+    """
+    quantile = lambda sketch, share: F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).cast("double")
+
+    def add(span: Column, season: Column) -> Column:
+        sketch = F.when(span["sketch"].isNull(), season["sketch"]).otherwise(F.kll_sketch_merge_bigint(span["sketch"], season["sketch"]))
+        return F.struct((span["matches"] + season["matches"]).alias("matches"), sketch.alias("sketch"), span["spans"].alias("spans"), season["season"].alias("last"))
+
+    def report(span: Column) -> Column:
+        row = F.struct(seasons[0]["season"].alias("first_season"), span["last"].alias("last_season"), span["matches"].alias("matches"),
+                       quantile(span["sketch"], 0.5).alias("p50"), quantile(span["sketch"], 0.9).alias("p90"))
+        return F.struct(span["matches"].alias("matches"), span["sketch"].alias("sketch"), F.array_append(span["spans"], row).alias("spans"), span["last"].alias("last"))
+
+    start = F.struct(F.lit(0).cast("long").alias("matches"), F.lit(None).cast("binary").alias("sketch"), F.array().cast(_SPANS).alias("spans"), F.lit(None).cast("string").alias("last"))
+    return F.aggregate(seasons, start, lambda span, season: F.transform(F.array(add(span, season)), report)[0], lambda span: span["spans"])

@@ -1,6 +1,7 @@
 """Goal quantiles of all eras, and links between team names, against plain readings."""
 
 import collections
+import datetime
 import random
 import unicodedata
 
@@ -39,6 +40,17 @@ def test_quantiles_of_every_era(spark, data_dir, name):
             assert ranks and ranks[0] - 0.01 * n <= wanted <= ranks[-1] + 0.01 * n
 
 
+def test_spans_exchange_each_sketch_once(spark, tmp_path):
+    matches = spark.createDataFrame(  # invented scores of one league
+        [("L", f"{y}", datetime.date(y, 9, d), g, 1) for y in range(2000, 2012) for d in (1, 2) for g in range(4)],
+        "league string, season string, match_date date, home_goals int, away_goals int")
+    profiles.store_sketches(matches, str(tmp_path))
+    spans = profiles.era_profiles(spark, str(tmp_path))
+    assert {(r.matches, r.p50, r.p90) for r in spans.collect()} == {(8 * n, 2.0, 4.0) for n in range(1, 13)}
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan and "kll_merge_agg" not in plan
+
+
 def test_a_new_season_leaves_other_summaries(spark, data_dir, tmp_path):
     matches = spark.read.parquet(f"{data_dir}/sf0.001/results.parquet")
     last = matches.agg({"season": "max"}).first()[0]
