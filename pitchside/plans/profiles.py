@@ -43,7 +43,7 @@ def season_sketches(matches: DataFrame) -> DataFrame:
 
 def store_sketches(matches: DataFrame, folder: str) -> None:
     """Store sketches of the competitions in ``matches``; those of others stay as they are."""
-    store.write_version(season_sketches(matches), folder)
+    store.write_version(season_sketches(matches), folder, partition_by=[])
 
 
 def era_profiles(spark: SparkSession, folder: str) -> DataFrame:

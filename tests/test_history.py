@@ -191,3 +191,13 @@ def test_refresh_replaces_changed_tables_only(spark, folder):
     assert {key(r): r for r in stored.collect()} == new
     assert refresh.standings_refresh(matches, since, root).count() == 0
     assert refresh.standings_refresh(matches, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), root).count() == 0
+
+
+def test_refresh_stores_many_competitions_in_few_files(spark):
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(2 * c + n, f"L{c}", "2018/19", dt.date(2019, 1, 1 + n), *sides, 1, 0, "H")  # invented matches
+            for c in range(60) for n, sides in enumerate((("A", "B"), ("B", "A")))]
+    root, matches = store.fresh_folder(spark, "refresh-files"), make_results(spark, rows).withColumn("loaded_at", F.lit(at))
+    assert refresh.standings_refresh(matches, at - dt.timedelta(1), root).count() == 120
+    stored = store.read_latest(spark, root, standings_all_seasons(matches).schema)
+    assert stored.count() == 120 and len(stored.inputFiles()) < 30
