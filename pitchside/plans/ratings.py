@@ -31,13 +31,32 @@ def _goals(matches: pa.Table) -> list[np.ndarray]:
     return [matches[c].to_numpy().astype(float) for c in ("home_goals", "away_goals")]
 
 
-def opponent_adjusted_ratings(clean: DataFrame) -> DataFrame:
+def opponent_adjusted_ratings(clean: DataFrame, most_matches: int = MOST_ROWS) -> DataFrame:
     """Ratings, in goals, whose differences come closest to the margins of all matches.
 
     The competition's average home margin is taken off each margin first.  Only differences
     between teams linked by matches mean anything; in each linked set the ratings average 0.
+    Competitions of up to ``most_matches`` matches are solved whole in one task each, and
+    larger ones over all tasks.
     """
-    matches = _scored(clean).select(*COMPETITION, "home_team", "away_team", (F.col("home_goals") - F.col("away_goals")).alias("margin"))
+    ratings, large = on_whole_groups(_scored(clean), COMPETITION, _ratings, f"{_KEYS}, rating double", most_matches)
+    return ratings if large is None else ratings.unionByName(_ratings_by_tables(large))
+
+
+def _ratings(matches: pa.Table) -> pa.Table:
+    home, away, teams, competition = numbered_ends(matches, COMPETITION, _SIDES, "team")
+    home_goals, away_goals = _goals(matches)
+    margin, of = home_goals - away_goals, competition[home]
+    margin -= (np.bincount(of, margin) / np.bincount(of))[of]
+    total = lambda value: np.bincount(home, value, len(teams)) - np.bincount(away, value, len(teams))
+    rating = conjugate_gradients(lambda x: total(x[home] - x[away]), total(margin), competition)
+    played = np.bincount(np.concatenate([home, away]))
+    return teams.append_column("matches", pa.array(played)).append_column("rating", pa.array(rating))
+
+
+def _ratings_by_tables(scored: DataFrame) -> DataFrame:
+    """Ratings of competitions of any size."""
+    matches = scored.select(*COMPETITION, *_SIDES, (F.col("home_goals") - F.col("away_goals")).alias("margin"))
     advantage = matches.groupBy(*COMPETITION).agg(F.avg("margin").alias("advantage"))
     fixed = matches.join(advantage, COMPETITION).withColumn("margin", F.col("margin") - F.col("advantage"))
     side = lambda team, other, margin: F.struct(F.col(team).alias("row"), F.col(other).alias("column"), margin.alias("margin"))

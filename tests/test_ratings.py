@@ -86,7 +86,7 @@ def made_up_matches(spark, competitions):
     return spark.createDataFrame(rows, _CLEAN)
 
 
-@pytest.mark.parametrize("name", ["attack_defence_strengths"])
+@pytest.mark.parametrize("name", ["opponent_adjusted_ratings", "attack_defence_strengths"])
 def test_large_competitions_give_the_same_numbers(spark, name):
     clean = made_up_matches(spark, 2).where("season = '0000' or home_team != 'T1'")  # 12 and 10 matches
     whole, spread = (getattr(ratings, name)(clean, most_matches=most).orderBy("season", "team").collect() for most in (12, 10))
@@ -94,7 +94,7 @@ def test_large_competitions_give_the_same_numbers(spark, name):
     assert np.allclose([r[4:] for r in whole], [r[4:] for r in spread], atol=1e-4)
 
 
-@pytest.mark.parametrize("name", ["attack_defence_strengths"])
+@pytest.mark.parametrize("name", ["opponent_adjusted_ratings", "attack_defence_strengths"])
 def test_solving_takes_a_fixed_number_of_jobs(spark, name):
     clean = made_up_matches(spark, 40)
     spark.sparkContext.setJobGroup(name, "solve")
