@@ -81,6 +81,12 @@ def test_unusable_rows_have_a_reason(spark):
     assert [(r["match_id"], r["result"]) for r in clean.clean_matches(matches).collect()] == [(5, "H")]
 
 
+def test_clean_matches_are_exchanged_once(spark, data_dir, capsys):
+    clean.clean_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet")).explain()
+    after_naming, found, _ = capsys.readouterr().out.partition("Join")
+    assert found and "Exchange" not in after_naming
+
+
 def test_longest_runs(spark, folder, fixtures):
     runs = defaultdict(list)
     for (league, season, team), rows in team_rows(fixtures).items():
