@@ -148,3 +148,11 @@ def test_forecasts_ignore_their_own_day_and_later(spark, data_dir):
     until = F.unix_date("match_date") <= day
     one, other = ({r.match_id: r[6:] for r in match_outcome_forecasts(c).where(until).collect()} for c in (clean, changed))
     assert one.keys() == other.keys() and all(abs(x - y) < 1e-12 for k in one for x, y in zip(one[k], other[k]))
+
+
+def test_forecasts_are_the_same_for_large_leagues(spark, data_dir):
+    clean = store.saved(clean_matches(read_results(spark, os.path.join(data_dir, "sf0.001"))), "clean")
+    sizes = sorted(r["count"] for r in clean.groupBy("league").count().collect())
+    in_tasks, over_tables = ({r.match_id: r[6:] for r in match_outcome_forecasts(clean, most).collect()} for most in (sizes[-1], sizes[0]))
+    assert in_tasks.keys() == over_tables.keys() and len(in_tasks) == sum(sizes)
+    assert all(abs(x - y) < 1e-9 for k in in_tasks for x, y in zip(in_tasks[k], over_tables[k]))
