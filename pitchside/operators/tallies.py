@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import codes
 from pitchside.functions.formatting import record_text
+from pitchside.operators.dealt import tasks_for
 from pitchside.rules import COMPETITION
 
 TEAM = [*COMPETITION, "team"]
@@ -186,6 +187,10 @@ def team_timeline(sides: DataFrame) -> DataFrame:
     The side a team did not play at that day is null.  This merges the two venues'
     daily results with a conditional aggregation keyed by team and date, which is the
     full outer join of the two daily tables without its extra shuffles.
+
+    A team rarely plays twice a day, so there are nearly as many groups as rows.  Rows are
+    therefore dealt by competition and day before they are grouped, over more tasks the more
+    there are, and the groups that one task holds do not grow with the archive.
     """
 
     def side(scope: Column, prefix: str) -> list[Column]:
@@ -195,7 +200,8 @@ def team_timeline(sides: DataFrame) -> DataFrame:
             for o, name in ((codes.WIN, "wins"), (codes.LOSS, "losses"), (codes.DRAW, "draws"))
         ]
 
-    return sides.groupBy(*TEAM, "match_date").agg(*side(_home(), "home_"), *side(_away(), "away_"))
+    dealt = sides.repartition(tasks_for(sides), *COMPETITION, "match_date")
+    return dealt.groupBy(*TEAM, "match_date").agg(*side(_home(), "home_"), *side(_away(), "away_"))
 
 
 def timeline_flags(timeline: DataFrame) -> DataFrame:

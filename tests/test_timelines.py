@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.sides import team_matches
+from pitchside.operators.tallies import team_timeline
 from pitchside.plans.standings import standings
 from pitchside.plans.timelines import leader_timeline, matchday_standings, running_totals, standings_at_dates, tables_before_matches
 from tests.conftest import make_results
@@ -148,3 +149,10 @@ def test_running_totals_spread_one_team_over_many_tasks(spark):
             rows.append(rows[-1])
     sides = team_matches(make_results(spark, rows))
     assert _same(running_totals(sides), _plain_totals(sides))
+
+
+def test_team_timeline_groups_rows_after_dealing_them(spark, data_dir, capsys):
+    """Grouped as they are read, the nearly unique days of teams would fill the memory of a task."""
+    team_timeline(team_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet"))).explain()
+    _, dealt, as_read = capsys.readouterr().out.partition("Exchange")
+    assert dealt and "Aggregate" not in as_read and "Exchange" not in as_read
