@@ -5,10 +5,11 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitchside import jobs
 from pitchside.operators.sides import team_matches
 from pitchside.operators.tallies import team_timeline
 from pitchside.plans.standings import standings
-from pitchside.plans.timelines import leader_timeline, matchday_standings, running_totals, standings_at_dates, tables_before_matches
+from pitchside.plans.timelines import leader_timeline, matchday_standings, running_totals, running_totals_of_matches, standings_at_dates, tables_before_matches
 from tests.conftest import make_results
 
 
@@ -130,6 +131,7 @@ def test_running_totals_spreads_a_heavily_copied_match(spark):
     got, want = running_totals(sides), _plain_totals(sides)
     assert got.count() == 2 * len(rows)
     assert _same(got, want)
+    assert _same(running_totals_of_matches(make_results(spark, rows)), want)
 
 
 def test_running_totals_match_one_window(spark, data_dir):
@@ -137,6 +139,15 @@ def test_running_totals_match_one_window(spark, data_dir):
     assert _same(running_totals(sides), _plain_totals(sides))
 
 
+def test_running_totals_exchange_matches_not_their_totals(spark, data_dir, capsys):
+    """Totals of single matches stay where they are worked out; only matches and months' totals are exchanged."""
+    got = jobs.running_totals(spark, f"{data_dir}/odd")
+    got.explain()
+    stays, found, _ = capsys.readouterr().out.partition("Exchange")
+    assert found and "explode(" in stays and "Window" in stays and "inline(" in stays
+    assert _same(got, _plain_totals(team_matches(spark.read.parquet(f"{data_dir}/odd/results.parquet"))))
+
+
 def test_running_totals_spread_one_team_over_many_tasks(spark):
     # Made-up archive: team A plays 600 distinct matches, some copied, one undated.
     rows = []
