@@ -25,6 +25,8 @@ from pitchside.rules import COMPETITION
 
 TEAM = [*COMPETITION, "team"]
 
+#: Tasks that a timeline's rows are dealt over at most.
+MOST_TASKS = 200
 
 
 def _home() -> Column:
@@ -190,7 +192,8 @@ def team_timeline(sides: DataFrame) -> DataFrame:
 
     A team rarely plays twice a day, so there are nearly as many groups as rows.  Rows are
     therefore dealt by competition and day before they are grouped, over more tasks the more
-    there are, and the groups that one task holds do not grow with the archive.
+    there are.  To more than ``MOST_TASKS`` Spark would sort all rows of an input file in
+    memory; up to that number it writes them straight to disk.
     """
 
     def side(scope: Column, prefix: str) -> list[Column]:
@@ -200,7 +203,7 @@ def team_timeline(sides: DataFrame) -> DataFrame:
             for o, name in ((codes.WIN, "wins"), (codes.LOSS, "losses"), (codes.DRAW, "draws"))
         ]
 
-    dealt = sides.repartition(tasks_for(sides), *COMPETITION, "match_date")
+    dealt = sides.repartition(min(tasks_for(sides), MOST_TASKS), *COMPETITION, "match_date")
     return dealt.groupBy(*TEAM, "match_date").agg(*side(_home(), "home_"), *side(_away(), "away_"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchside import jobs
+from pitchside.operators import dealt
 from pitchside.operators.sides import team_matches
 from pitchside.operators.tallies import team_timeline
 from pitchside.plans.standings import standings
@@ -167,3 +168,10 @@ def test_team_timeline_groups_rows_after_dealing_them(spark, data_dir, capsys):
     team_timeline(team_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet"))).explain()
     _, dealt, as_read = capsys.readouterr().out.partition("Exchange")
     assert dealt and "Aggregate" not in as_read and "Exchange" not in as_read
+
+
+def test_team_timeline_of_a_large_archive_is_not_sorted_before_it_is_dealt(spark, data_dir, monkeypatch):
+    """Rows for more than 200 tasks would be sorted in memory, a whole input file at a time."""
+    monkeypatch.setattr(dealt, "MATCHES_PER_TASK", 1)
+    sides = team_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet"))
+    assert dealt.tasks_for(sides) > 200 >= team_timeline(sides).rdd.getNumPartitions()
