@@ -80,10 +80,14 @@ def match_csv_scan(lines: DataFrame) -> DataFrame:
         has_required_fields(names).alias("complete_header"),
         *(F.array_position(names, n).cast("int").alias(_position(n)) for n in REQUIRED_FIELDS),
     )
-    bound = data.join(hdr, "delivery_id", "inner")
+    # All values are taken by one small function: written out field by field, the generated code is
+    # longer than the JVM compiles, and takes about twice the time.
+    positions = F.array(*(F.col(_position(n)) for n in REQUIRED_FIELDS))
+    values = F.transform(positions, lambda position: field_at(F.col("_f"), position)).alias("_values")
+    bound = data.join(hdr, "delivery_id", "inner").select("*", values)
 
     def field(name: str) -> Column:
-        return field_at(F.col("_f"), F.col(_position(name)))
+        return F.col("_values")[REQUIRED_FIELDS.index(name)]
 
     return bound.select(
         "delivery_id",

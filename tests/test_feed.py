@@ -237,3 +237,16 @@ def test_delivery_lag_is_that_of_the_first_delivery(spark):
     lines = spark.createDataFrame(rows, "delivery_id bigint, feed_path string, received_at timestamp, line_no int, line string")
     lags = {r["feed_path"]: tuple(r)[1:] for r in feed.feed_delivery_lag(lines).collect()}
     assert lags == {"archive/1920/E0.csv": (2, 54.0, 84.0), "archive/1920/E1.csv": (0, None, None)}
+
+
+def test_parsing_code_is_short_enough_to_be_compiled(spark, data_dir, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which makes parsing slower."""
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only a final plan shows its code
+    try:
+        feed.match_columns(feed.current_records(lines)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
