team_day_results: deal rows by competition and day before grouping them

Symptom: Tasks that read the archive ran out of memory and spilled while they counted each team's daily results.
Evidence: Nearly every row is a group of its own, so grouping before the exchange held almost all rows of an input file in a hash map and saved little traffic; at 30 million matches with 3 GB for six tasks, 1,319 MB were spilled to disk, all of it in that step.
Fix: Rows are exchanged first, as team_timeline does, and grouped where they arrive; of the result code only travels whether there is one.
Effect: at 1 GB of input CPU 599 -> 446 s, shuffle 1.86 -> 1.95 GB, spill 1.00 -> 0.00 GB, read 0.25 -> 0.45 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 772 -> 159 MB; at 6 GB of input CPU 2915 -> 1709 s, shuffle 12.03 -> 11.76 GB, spill 6.67 -> 0.00 GB, read 1.51 -> 2.69 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 612 -> 436 s, shuffle 1.86 -> 1.96 GB, spill 1.06 -> 0.00 GB, read 0.25 -> 0.45 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 772 -> 159 MB.

@@ -173,10 +173,24 @@ def _team_join(left: DataFrame, right: DataFrame, extra: Sequence[str] = ()) ->
     return cond & left["team"].eqNullSafe(right["team"])
 
 
+def _dealt_by_day(sides: DataFrame) -> DataFrame:
+    """The same rows, those of one competition and day in one partition.
+
+    A team rarely plays twice a day, so there are nearly as many groups of a team's day as
+    rows.  Grouped as they are read, they would fill a task's memory.  Rows are therefore
+    dealt before they are grouped, over more tasks the more there are.  To more than
+    ``MOST_TASKS`` Spark would sort all rows of an input file in memory; up to that number it
+    writes them straight to disk.
+    """
+    return sides.repartition(min(tasks_for(sides), MOST_TASKS), *COMPETITION, "match_date")
+
+
 def team_day_results(sides: DataFrame) -> DataFrame:
     """Wins, losses and draws per team, match date and venue (null when a result is missing)."""
     scope = _all()
-    return sides.groupBy(*TEAM, "match_date", "venue").agg(
+    given = F.when(F.col("result").isNotNull(), True)  # no more of the result matters beside the outcome
+    dealt = _dealt_by_day(sides.select(*TEAM, "match_date", "venue", "outcome", given.alias("result")))
+    return dealt.groupBy(*TEAM, "match_date", "venue").agg(
         _guarded_count(scope, codes.WIN).alias("wins"),
         _guarded_count(scope, codes.LOSS).alias("losses"),
         _guarded_count(scope, codes.DRAW).alias("draws"),
@@ -189,11 +203,6 @@ def team_timeline(sides: DataFrame) -> DataFrame:
     The side a team did not play at that day is null.  This merges the two venues'
     daily results with a conditional aggregation keyed by team and date, which is the
     full outer join of the two daily tables without its extra shuffles.
-
-    A team rarely plays twice a day, so there are nearly as many groups as rows.  Rows are
-    therefore dealt by competition and day before they are grouped, over more tasks the more
-    there are.  To more than ``MOST_TASKS`` Spark would sort all rows of an input file in
-    memory; up to that number it writes them straight to disk.
     """
 
     def side(scope: Column, prefix: str) -> list[Column]:
@@ -203,8 +212,7 @@ def team_timeline(sides: DataFrame) -> DataFrame:
             for o, name in ((codes.WIN, "wins"), (codes.LOSS, "losses"), (codes.DRAW, "draws"))
         ]
 
-    dealt = sides.repartition(min(tasks_for(sides), MOST_TASKS), *COMPETITION, "match_date")
-    return dealt.groupBy(*TEAM, "match_date").agg(*side(_home(), "home_"), *side(_away(), "away_"))
+    return _dealt_by_day(sides).groupBy(*TEAM, "match_date").agg(*side(_home(), "home_"), *side(_away(), "away_"))
 
 
 def timeline_flags(timeline: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchside import jobs
 from pitchside.operators import dealt
 from pitchside.operators.sides import team_matches
-from pitchside.operators.tallies import team_timeline
+from pitchside.operators.tallies import team_day_results, team_timeline
 from pitchside.plans.standings import standings
 from pitchside.plans.timelines import leader_timeline, matchday_standings, running_totals, running_totals_of_matches, standings_at_dates, tables_before_matches
 from tests.conftest import make_results
@@ -163,9 +164,10 @@ def test_running_totals_spread_one_team_over_many_tasks(spark):
     assert _same(running_totals(sides), _plain_totals(sides))
 
 
-def test_team_timeline_groups_rows_after_dealing_them(spark, data_dir, capsys):
+@pytest.mark.parametrize("daily", [team_timeline, team_day_results])
+def test_days_of_teams_are_grouped_after_dealing_them(spark, data_dir, capsys, daily):
     """Grouped as they are read, the nearly unique days of teams would fill the memory of a task."""
-    team_timeline(team_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet"))).explain()
+    daily(team_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet"))).explain()
     _, dealt, as_read = capsys.readouterr().out.partition("Exchange")
     assert dealt and "Aggregate" not in as_read and "Exchange" not in as_read
 
@@ -175,3 +177,14 @@ def test_team_timeline_of_a_large_archive_is_not_sorted_before_it_is_dealt(spark
     monkeypatch.setattr(dealt, "MATCHES_PER_TASK", 1)
     sides = team_matches(spark.read.parquet(f"{data_dir}/sf0.001/results.parquet"))
     assert dealt.tasks_for(sides) > 200 >= team_timeline(sides).rdd.getNumPartitions()
+
+
+def test_team_day_results_of_odd_rows(spark):
+    day = dt.date(2000, 8, 1)
+    rows = [(1, "L", "2000/01", day, "A", None, 1, 0, "H"), (1, "L", "2000/01", day, "A", None, 1, 0, "H"), (2, "L", "2000/01", day, None, "A", 1, 0, "?"),
+            (3, "L", None, day, "B", "C", 0, 0, None), (4, "L", None, day, "B", "D", 0, 0, "D"), (5, "L", "2000/01", None, "A", "B", 2, 0, "H")]
+    got = team_day_results(team_matches(make_results(spark, rows))).drop("league", "match_date").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("2000/01", "A", "H", 2, 0, 0), ("2000/01", None, "A", 0, 2, 0), ("2000/01", None, "H", 0, 0, 0), ("2000/01", "A", "A", 0, 0, 0),
+        (None, "B", "H", None, None, None), (None, "C", "A", None, None, None), (None, "D", "A", 0, 0, 1)], key=str)
+    assert team_day_results(team_matches(make_results(spark, []))).count() == 0
