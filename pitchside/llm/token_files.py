@@ -18,6 +18,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -228,6 +229,8 @@ class Encoder:
     With byte-level tokenizers a single space between two other characters always starts
     a new token, so the pieces between such spaces can be tokenized on their own.  Texts
     with runs of white space, and other kinds of tokenizers, are tokenized in one go.
+    New pieces that follow a space are joined and tokenized as one text: each of them begins
+    with the only one of its tokens that begins with a space.
     """
 
     #: Pieces that are remembered, and pieces that the tokenizer gets at once.
@@ -239,14 +242,27 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer_json)
-        before = spec.get("pre_tokenizer") or {}
+        before, vocabulary = spec.get("pre_tokenizer") or {}, spec["model"]["vocab"]
         self.by_piece = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
+                         and "Ġ" in vocabulary and not spec.get("truncation") and not spec.get("padding")
                          and not spec.get("normalizer") and not any(" " in x["content"] or x.get("lstrip") or x.get("rstrip") for x in spec.get("added_tokens", [])))
+        #: For each id, whether its token begins with a space, which byte-level tokenizers write as this letter.
+        self.after_space = np.zeros(_vocabulary(tokenizer_json), bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.pieces, self.ids, self.ends = _Pieces(), [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
 
+    def _tokenize(self, pieces: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``pieces`` end to end, and the number of ids of each."""
+        runs = [[*run] for _, run in groupby(pieces, lambda p: p if isinstance(p, tuple) else None)]
+        joined = [isinstance(run[0], str) for run in runs]
+        texts = [" " + " ".join(run) if j else run[0][0] for run, j in zip(runs, joined)]
+        ids = [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = [np.diff(np.flatnonzero(self.after_space[own]), append=len(own)) if j else [len(own)] for own, j in zip(ids, joined)]
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the number of ids of each text."""
         if len(self.pieces) > self.MOST_PIECES:
@@ -262,10 +278,8 @@ class Encoder:
             numbers.append(np.array(own, np.int64))
             counts.append(len(own))
         for at in range(0, len(self.pieces.pending), self.AT_ONCE):
-            new = [p[0] if isinstance(p, tuple) else " " + p for p in self.pieces.pending[at:at + self.AT_ONCE]]
-            own = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, own), np.int64, len(own))
-            self.ids.append(np.fromiter((i for x in own for i in x), np.int32, int(lengths.sum())))
+            own, lengths = self._tokenize(self.pieces.pending[at:at + self.AT_ONCE])
+            self.ids.append(own)
             self.ends.append(self.ends[-1][-1] + np.cumsum(lengths))
         self.pieces.pending = []
         ids, ends = np.concatenate(self.ids), np.concatenate(self.ends)

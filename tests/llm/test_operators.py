@@ -5,6 +5,7 @@ import math
 import random
 import re
 import textwrap
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +125,18 @@ def test_token_ids_equal_the_tokenizer(spark, docs):
         start += len(ids)
 
 
+def test_new_words_are_tokenized_together():
+    """A call of the tokenizer for each new word costs more than the word."""
+    encoder, asked = token_files.Encoder(token_files.tokenizer_spec()), []
+    plain = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **options: asked.extend(texts) or plain.encode_batch_fast(texts, **options))
+    texts = ["one two, three <|endoftext|> four", "", "x  y\n", "\0 \0é \u0120 it's", "five one two, six", "six"]
+    ids, counts = encoder(texts)
+    wanted = [x.ids for x in plain.encode_batch_fast(texts, add_special_tokens=False)]
+    assert ids.tolist() == sum(wanted, []) and counts.tolist() == [*map(len, wanted)]
+    assert len(asked) < len(encoder.pieces)
+
+
 def test_repeated_passages_equal_all_windows(spark):
     shared, own = _prose(5, 90), [_prose(10 + i, 60 + 7 * i) for i in range(8)]
     texts = [f"{t} {shared}" if i % 2 else f"{' '.join(shared.split()[i:i + 46 + i])} {t}" for i, t in enumerate(own)] + ["same " * 200]
